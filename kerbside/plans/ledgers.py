@@ -66,3 +66,13 @@ def user_vehicle_pairs(spark: SparkSession, root: str) -> DataFrame:
 def above_average_fees(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
     return L.above_average_fees(t.records, t.vehicles)
+
+
+def ledger_json_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the payment ledger as JSON objects and return the exported rows."""
+    from kerbside.session import new_run_dir
+    from kerbside.sources.sinks import export_json
+    ledger = payment_ledger(spark, root).select(
+        "payment_id", "record_id", "reservation_id", "fine_id", "amount", "payment_method",
+        "payment_time", "status", "plate_number", "user_name")
+    return export_json(ledger, out_dir or new_run_dir(spark, "ledger-json"))

@@ -26,13 +26,26 @@ def duck_connection(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+class _Approx(float):
+    """A float that compares equal within a relative tolerance of 1e-9."""
+
+    def __eq__(self, other):
+        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-9)
+
+    def __hash__(self):
+        return 0
+
+    def __repr__(self):
+        return f"~{float(self)!r}"
+
+
 def _canon(v):
     if v is None:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return _Approx(v)
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v.to_integral() else v.quantize(decimal.Decimal("0.000001"))
     if isinstance(v, dt.datetime):
@@ -45,7 +58,7 @@ def _canon(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple((x is None, str(type(x)), f"{x:.4f}" if isinstance(x, float) else str(x)) for x in row)
 
 
 def rows_of(df_rows) -> list[tuple]:
@@ -68,9 +81,8 @@ def compare(spark_df, sql: str, root: str, ordered: bool = False) -> list[str]:
     else:
         a, b = rows_of(got), rows_of(duck_rows)
     if a != b:
-        sa, sb = set(a), set(b)
-        only_a = [r for r in a if r not in sb][:5]
-        only_b = [r for r in b if r not in sa][:5]
+        only_a = [r for r in a if r not in b][:5]
+        only_b = [r for r in b if r not in a][:5]
         problems.append(f"rows differ: spark {len(a)} duck {len(b)}; "
                         f"only spark {only_a}; only duck {only_b}")
     return problems
