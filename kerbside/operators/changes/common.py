@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.ranking import rank_by_key
 from kerbside.functions.text import canonical, norm
 from kerbside.operators.common import attach_one_row
+from kerbside.session import ensure_checkpoint_dir
 from kerbside.sources.schemas import PAYMENT_METHODS, SCHEMAS
 
 
@@ -42,8 +43,22 @@ class BatchResult:
 
 
 def of_kind(requests: DataFrame, *kinds: str) -> DataFrame:
-    """Requests whose kind, trimmed and case-blind, is one of ``kinds``."""
-    return requests.where(norm("kind").isin(list(kinds)))
+    """Requests of the given kinds (trimmed, case-blind), one row per ``seq``.
+
+    Filtering comes before de-duplication so only the slice of the log that
+    the operator needs is shuffled.
+    """
+    return requests.where(norm("kind").isin(list(kinds))).dropDuplicates(["seq"])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used where one intermediate result feeds several outputs, so that each
+    output does not recompute it, and to cut long lineages.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def first_failure(checks: list[tuple[Column, str]]) -> Column:

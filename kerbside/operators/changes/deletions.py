@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.changes.common import BatchResult, exists_flag, first_per_key, of_kind
+from kerbside.operators.changes.common import BatchResult, exists_flag, first_per_key, materialize, of_kind
 
 
 def delete_users(requests: DataFrame, users: DataFrame, vehicles: DataFrame,
@@ -60,7 +60,7 @@ def _delete_unreferenced(requests: DataFrame, kind: str, key: str, parent: DataF
                .when(F.col("referenced"), F.lit("rejected"))
                .when(F.col("is_first"), F.lit("accepted"))
                .otherwise(F.lit("ignored")))
-    outcomes = r.select("seq", key, outcome.alias("outcome"))
+    outcomes = materialize(r.select("seq", key, outcome.alias("outcome")))
     deleted = outcomes.where(F.col("outcome") == "accepted").select(key)
     rejects = outcomes.where(F.col("outcome") == "rejected").select(
         "seq", F.lit("still referenced").alias("reason"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.text import empty_to_null, is_empty, key_norm, norm
 from kerbside.operators.changes.common import (
-    BatchResult, exists_flag, first_failure, first_per_key, of_kind, only_if, outcome_columns,
+    BatchResult, exists_flag, first_failure, first_per_key, materialize, of_kind, only_if, outcome_columns,
     rejects_of, table_rows, with_new_ids)
 from kerbside.sources.schemas import ROLES
 
@@ -31,7 +31,7 @@ def _claim_keys(r: DataFrame, key_col: str, stored: DataFrame, stored_col: str)
 
 def register_users(requests: DataFrame, users: DataFrame) -> BatchResult:
     """Create accounts; the password is stored as an unsalted upper-case SHA-256 hex."""
-    r = of_kind(requests, "register_user").select("seq", "event_time", "name", "email", "password", "role")
+    r = materialize(of_kind(requests, "register_user").select("seq", "event_time", "name", "email", "password", "role"))
     role = F.when(is_empty("role"), F.lit("user")).otherwise(norm("role"))
     r = r.withColumn("new_role", role).withColumn("email_key", key_norm("email"))
     static = first_failure([
@@ -43,8 +43,8 @@ def register_users(requests: DataFrame, users: DataFrame) -> BatchResult:
     r = _claim_keys(r.withColumn("static", static), "email_key", users, "email")
     why = F.coalesce(F.col("static"), F.when(F.col("taken"), F.lit("email already registered")),
                      F.when(~F.col("is_first"), F.lit("email already registered")))
-    r = r.withColumn("why", why)
-    acc = with_new_ids(r.where(F.col("why").isNull()), users, "user_id", "user_id")
+    r = materialize(r.withColumn("why", why))
+    acc = materialize(with_new_ids(r.where(F.col("why").isNull()), users, "user_id", "user_id"))
     out = r.select("seq", "why").join(acc.select("seq", "user_id", "name", "email", "new_role", "event_time",
                                                  "password"), "seq", "left")
     ok = F.col("why").isNull()
@@ -63,8 +63,8 @@ def register_users(requests: DataFrame, users: DataFrame) -> BatchResult:
 
 def register_vehicles(requests: DataFrame, vehicles: DataFrame, users: DataFrame) -> BatchResult:
     """Create vehicles: a new plate, type default Car, empty texts as nulls."""
-    r = of_kind(requests, "add_vehicle").select("seq", "plate_number", "vehicle_type", "owner_name",
-                                                "phone", "user_id")
+    r = materialize(of_kind(requests, "add_vehicle").select("seq", "plate_number", "vehicle_type", "owner_name",
+                                                "phone", "user_id"))
     r = exists_flag(r, users, "user_id", "user_id", "user_ok")
     vtype = F.when(is_empty("vehicle_type"), F.lit("Car")).otherwise(F.col("vehicle_type"))
     r = r.withColumn("new_type", vtype).withColumn("plate_key", key_norm("plate_number"))
@@ -77,8 +77,8 @@ def register_vehicles(requests: DataFrame, vehicles: DataFrame, users: DataFrame
     r = _claim_keys(r.withColumn("static", static), "plate_key", vehicles, "plate_number")
     why = F.coalesce(F.col("static"), F.when(F.col("taken") | ~F.col("is_first"),
                                              F.lit("plate already registered")))
-    r = r.withColumn("why", why)
-    acc = with_new_ids(r.where(F.col("why").isNull()), vehicles, "vehicle_id", "vehicle_id")
+    r = materialize(r.withColumn("why", why))
+    acc = materialize(with_new_ids(r.where(F.col("why").isNull()), vehicles, "vehicle_id", "vehicle_id"))
     out = r.select("seq", "why").join(acc.select("seq", "vehicle_id", "plate_number", "new_type", "owner_name",
                                                  "phone", "user_id"), "seq", "left")
     ok = F.col("why").isNull()
@@ -98,7 +98,7 @@ def register_vehicles(requests: DataFrame, vehicles: DataFrame, users: DataFrame
 
 def register_slots(requests: DataFrame, slots: DataFrame) -> BatchResult:
     """Create Available slots: a new slot number; a missing or zero floor is 1."""
-    r = of_kind(requests, "add_slot").select("seq", "slot_number", "floor_number")
+    r = materialize(of_kind(requests, "add_slot").select("seq", "slot_number", "floor_number"))
     floor = F.when(F.col("floor_number").isNull() | (F.col("floor_number") == 0), F.lit(1)).otherwise(
         F.col("floor_number"))
     r = r.withColumn("new_floor", floor).withColumn("slot_key", key_norm("slot_number"))
@@ -109,8 +109,8 @@ def register_slots(requests: DataFrame, slots: DataFrame) -> BatchResult:
     r = _claim_keys(r.withColumn("static", static), "slot_key", slots, "slot_number")
     why = F.coalesce(F.col("static"), F.when(F.col("taken") | ~F.col("is_first"),
                                              F.lit("slot number already registered")))
-    r = r.withColumn("why", why)
-    acc = with_new_ids(r.where(F.col("why").isNull()), slots, "slot_id", "slot_id")
+    r = materialize(r.withColumn("why", why))
+    acc = materialize(with_new_ids(r.where(F.col("why").isNull()), slots, "slot_id", "slot_id"))
     out = r.select("seq", "why").join(acc.select("seq", "slot_id", "slot_number", "new_floor"), "seq", "left")
     ok = F.col("why").isNull()
     outcomes = out.select("seq", *outcome_columns(F.col("why"), ok),

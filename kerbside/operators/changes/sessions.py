@@ -19,7 +19,7 @@ from kerbside.functions import money as M
 from kerbside.functions import time as TM
 from kerbside.functions.ranking import rank_by_key
 from kerbside.operators.changes.common import (
-    BatchResult, exists_flag, first_failure, first_per_key, method_or_default, of_kind,
+    BatchResult, exists_flag, first_failure, first_per_key, materialize, method_or_default, of_kind,
     only_if, outcome_columns, rejects_of, slot_event_rows, slot_updates, table_rows, with_new_ids)
 from kerbside.operators.common import is_status
 from kerbside.operators.pricing import vehicle_tariffs
@@ -28,7 +28,7 @@ from kerbside.operators.pricing import vehicle_tariffs
 def record_entries(requests: DataFrame, vehicles: DataFrame, slots: DataFrame,
                    records: DataFrame) -> BatchResult:
     """Admit entry requests: open sessions and occupy slots."""
-    r = of_kind(requests, "entry").select("seq", "event_time", "vehicle_id", "slot_id")
+    r = materialize(of_kind(requests, "entry").select("seq", "event_time", "vehicle_id", "slot_id"))
     r = exists_flag(r, vehicles, "vehicle_id", "vehicle_id", "vehicle_ok")
     free = slots.where(is_status("status", "Available")).select("slot_id")
     r = exists_flag(r, slots, "slot_id", "slot_id", "slot_known")
@@ -56,8 +56,9 @@ def record_entries(requests: DataFrame, vehicles: DataFrame, slots: DataFrame,
                     first_failure([(~F.col("vehicle_ok"), "unknown vehicle"),
                                    (F.col("given_slot").isNull(), "no free slot")]).alias("reason")))
 
-    decided = named.unionByName(auto)
-    accepted = with_new_ids(decided.where(F.col("reason").isNull()), records, "record_id", "record_id")
+    decided = materialize(named.unionByName(auto))
+    accepted = materialize(with_new_ids(decided.where(F.col("reason").isNull()), records,
+                                        "record_id", "record_id"))
     out = decided.join(accepted.select("seq", "record_id"), "seq", "left")
     ok = F.col("reason").isNull()
     outcomes = out.select("seq", *outcome_columns(F.col("reason"), ok),
@@ -81,7 +82,7 @@ def check_out(requests: DataFrame, sessions: DataFrame, vehicles: DataFrame, rat
 
     ``sessions`` must be distinct.
     """
-    r = of_kind(requests, "exit").select("seq", "event_time", "record_id", "payment_method")
+    r = materialize(of_kind(requests, "exit").select("seq", "event_time", "record_id", "payment_method"))
     s = sessions.select("record_id", F.col("vehicle_id").alias("s_vehicle"), "slot_id", "entry_time",
                         F.col("exit_time").alias("s_exit"), F.lit(True).alias("s_known"))
     v = vehicle_tariffs(vehicles, rates).select(F.col("vehicle_id").alias("s_vehicle"), "base_rate",
@@ -100,13 +101,13 @@ def check_out(requests: DataFrame, sessions: DataFrame, vehicles: DataFrame, rat
     j = j.join(firsts.select("seq", "is_first"), "seq", "left")
     reason = F.coalesce(F.col("static_reason"),
                         F.when(~F.coalesce(F.col("is_first"), F.lit(False)), F.lit("closed by an earlier request")))
-    j = j.withColumn("reason", reason)
+    j = materialize(j.withColumn("reason", reason))
     ok = F.col("reason").isNull()
     acc = (j.where(ok)
            .withColumn("hours", TM.billable_hours("entry_time", "event_time"))
            .withColumn("rate", F.coalesce("base_rate", M.default_rate()).cast(M.RATE))
            .withColumn("fee", (F.col("hours") * F.col("rate")).cast(M.MONEY)))
-    acc = with_new_ids(acc, payments, "payment_id", "payment_id")
+    acc = materialize(with_new_ids(acc, payments, "payment_id", "payment_id"))
     out = j.select("seq", "reason").join(
         acc.select("seq", "record_id", "event_time", "hours", "rate", "fee", "payment_id", "method"),
         "seq", "left")

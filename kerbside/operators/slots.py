@@ -70,7 +70,7 @@ def free_slots_ranked(slots: DataFrame, rank_col: str = "k") -> DataFrame:
 def allocate_slots(requests: DataFrame, slots: DataFrame) -> DataFrame:
     """The k-th entry request without a slot gets the k-th lowest Available slot id."""
     arrivals = (requests.where((F.lower(F.trim("kind")) == "entry") & F.col("slot_id").isNull())
-                .select("seq"))
+                .select("seq").distinct())
     ranked = rank_by_key(arrivals, "seq", "k")
     return (ranked.join(free_slots_ranked(slots), "k", "left")
             .select("seq", "slot_id"))

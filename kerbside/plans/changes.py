@@ -38,77 +38,77 @@ def write_batch(spark: SparkSession, result: CH.BatchResult, label: str,
 
 def vehicle_entry_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t = TableSet(spark, root)
-    res = CH.record_entries(t.requests, t.vehicles, t.parking_slots, t.parking_records)
+    res = CH.record_entries(t.api_requests, t.vehicles, t.parking_slots, t.parking_records)
     return write_batch(spark, res, "entries", out_dir)
 
 
 def vehicle_checkout_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t = TableSet(spark, root)
-    res = CH.check_out(t.requests, t.records, t.vehicles, t.rates, t.payments, t.parking_slots)
+    res = CH.check_out(t.api_requests, t.records, t.vehicles, t.rates, t.payments, t.parking_slots)
     return write_batch(spark, res, "checkouts", out_dir)
 
 
 def reservation_booking_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t = TableSet(spark, root)
-    res = CH.book(t.requests, t.reservations, t.vehicles, t.users, t.parking_slots, t.rates, t.payments)
+    res = CH.book(t.api_requests, t.reservations, t.vehicles, t.users, t.parking_slots, t.rates, t.payments)
     return write_batch(spark, res, "bookings", out_dir)
 
 
 def reservation_cancellation_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t = TableSet(spark, root)
-    res = CH.cancel(t.requests, t.reservations, t.parking_slots)
+    res = CH.cancel(t.api_requests, t.reservations, t.parking_slots)
     return write_batch(spark, res, "cancellations", out_dir)
 
 
 def payment_settlement_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t = TableSet(spark, root)
-    return write_batch(spark, CH.settle(t.requests, t.payments_distinct), "settlements", out_dir)
+    return write_batch(spark, CH.settle(t.api_requests, t.payments_distinct), "settlements", out_dir)
 
 
 def fine_issue_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t = TableSet(spark, root)
-    res = CH.issue_fines(t.requests, t.fines, t.parking_records, t.users, t.vehicles)
+    res = CH.issue_fines(t.api_requests, t.fines, t.parking_records, t.users, t.vehicles)
     return write_batch(spark, res, "fines-issued", out_dir)
 
 
 def fine_payment_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t = TableSet(spark, root)
-    return write_batch(spark, CH.pay_fines(t.requests, t.fines, t.payments), "fines-paid", out_dir)
+    return write_batch(spark, CH.pay_fines(t.api_requests, t.fines, t.payments), "fines-paid", out_dir)
 
 
 def user_registration_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t = TableSet(spark, root)
-    return write_batch(spark, CH.register_users(t.requests, t.users), "users-added", out_dir)
+    return write_batch(spark, CH.register_users(t.api_requests, t.users), "users-added", out_dir)
 
 
 def vehicle_registration_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t = TableSet(spark, root)
-    return write_batch(spark, CH.register_vehicles(t.requests, t.vehicles, t.users), "vehicles-added", out_dir)
+    return write_batch(spark, CH.register_vehicles(t.api_requests, t.vehicles, t.users), "vehicles-added", out_dir)
 
 
 def slot_registration_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t = TableSet(spark, root)
-    return write_batch(spark, CH.register_slots(t.requests, t.parking_slots), "slots-added", out_dir)
+    return write_batch(spark, CH.register_slots(t.api_requests, t.parking_slots), "slots-added", out_dir)
 
 
 def rate_change_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t = TableSet(spark, root)
-    return write_batch(spark, CH.apply_rate_changes(t.requests, t.rates), "rates", out_dir)
+    return write_batch(spark, CH.apply_rate_changes(t.api_requests, t.rates), "rates", out_dir)
 
 
 def user_deletion_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t = TableSet(spark, root)
-    res = CH.delete_users(t.requests, t.users, t.vehicles, t.reservations, t.fines)
+    res = CH.delete_users(t.api_requests, t.users, t.vehicles, t.reservations, t.fines)
     return write_batch(spark, res, "users-deleted", out_dir)
 
 
 def vehicle_deletion_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t = TableSet(spark, root)
-    res = CH.delete_vehicles(t.requests, t.vehicles, t.parking_records, t.reservations, t.fines)
+    res = CH.delete_vehicles(t.api_requests, t.vehicles, t.parking_records, t.reservations, t.fines)
     return write_batch(spark, res, "vehicles-deleted", out_dir)
 
 
 def slot_deletion_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t = TableSet(spark, root)
-    res = CH.delete_slots(t.requests, t.parking_slots, t.parking_records, t.reservations)
+    res = CH.delete_slots(t.api_requests, t.parking_slots, t.parking_records, t.reservations)
     return write_batch(spark, res, "slots-deleted", out_dir)

@@ -16,12 +16,12 @@ def slot_state(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def allocate_slots(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
-    return SL.allocate_slots(t.requests, t.parking_slots)
+    return SL.allocate_slots(t.api_requests, t.parking_slots)
 
 
 def reservation_conflicts(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
-    return IV.reservation_conflicts(t.requests, t.reservations)
+    return IV.reservation_conflicts(t.api_requests, t.reservations)
 
 
 def active_reservation_overlaps(spark: SparkSession, root: str) -> DataFrame:
