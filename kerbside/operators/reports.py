@@ -246,12 +246,14 @@ def frequent_vehicles_top_k(sessions: DataFrame, vehicles: DataFrame, k: int = 1
 def approx_distinct_vehicles_per_day(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact entries and a HyperLogLog++ estimate of distinct vehicles per day.
 
-    With a relative standard deviation of 1% the estimate stays within 5%
-    of the exact count with a wide margin; small days are counted exactly
-    by the sketch's sparse form.
+    ``sessions`` must be distinct, so one aggregation per day serves both
+    figures (one sketch per day, not one per session). With a relative
+    standard deviation of 1% the estimate stays within 5% of the exact
+    count with a wide margin; small days are counted exactly by the sketch's
+    sparse form.
     """
     return (sessions.groupBy(F.to_date("entry_time").alias("report_date"))
-            .agg(F.count_distinct("record_id").alias("exact_entries"),
+            .agg(F.count(F.lit(1)).alias("exact_entries"),
                  F.approx_count_distinct("vehicle_id", rsd).cast("double").alias("approx_vehicles")))
 
 

@@ -26,7 +26,7 @@ def daily_analytics_refresh(spark: SparkSession, root: str, as_of=None,
                             out_dir: str | None = None) -> DataFrame:
     """Recompute every active date, upsert, and write a new analytics snapshot."""
     t = TableSet(spark, root)
-    merged = A.refresh_analytics(t.analytics, t.records, t.payments_distinct, t.parking_slots,
+    merged = A.refresh_analytics(t.analytics, t.records, t.paid_payments, t.parking_slots,
                                  t.vehicles, _as_of(t, as_of))
     return write_table(merged, out_dir or new_run_dir(spark, "analytics-refresh"))
 
@@ -35,6 +35,6 @@ def analytics_partial_upsert(spark: SparkSession, root: str, as_of=None,
                              out_dir: str | None = None) -> DataFrame:
     """Upsert entry counts and Paid revenue only, and write a new snapshot."""
     t = TableSet(spark, root)
-    merged = A.partial_upsert_analytics(t.analytics, t.records, t.payments_distinct,
+    merged = A.partial_upsert_analytics(t.analytics, t.records, t.paid_payments,
                                         _as_of(t, as_of))
     return write_table(merged, out_dir or new_run_dir(spark, "analytics-partial"))

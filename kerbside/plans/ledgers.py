@@ -18,7 +18,7 @@ def vehicles_with_user(spark: SparkSession, root: str, user_id: int | None = Non
 
 def active_sessions(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
-    return L.active_sessions(t.records, t.vehicles, t.parking_slots, t.users)
+    return L.active_sessions(t.open_records, t.vehicles, t.parking_slots, t.users)
 
 
 def session_history(spark: SparkSession, root: str, user_id: int | None = None) -> DataFrame:

@@ -34,4 +34,4 @@ def concurrent_sessions_per_slot(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_occupancy_by_floor(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
-    return IV.hourly_occupancy_by_floor(t.records, t.parking_slots)
+    return IV.hourly_occupancy_by_floor(t.closed_records, t.parking_slots)

@@ -20,12 +20,12 @@ def resolve_tariff(spark: SparkSession, root: str) -> DataFrame:
 
 def bill_dynamic(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
-    return P.bill_dynamic(t.records, t.vehicles, t.dynamic_pricing, t.rates)
+    return P.bill_dynamic(t.closed_records, t.vehicles, t.dynamic_pricing, t.rates)
 
 
 def bill_flat(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
-    return P.bill_flat(t.records, t.vehicles, t.rates)
+    return P.bill_flat(t.closed_records, t.vehicles, t.rates)
 
 
 def quote_reservations(spark: SparkSession, root: str) -> DataFrame:
@@ -35,10 +35,10 @@ def quote_reservations(spark: SparkSession, root: str) -> DataFrame:
 
 def tariff_comparison(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
-    return P.tariff_comparison(t.records, t.vehicles, t.dynamic_pricing, t.rates)
+    return P.tariff_comparison(t.closed_records, t.vehicles, t.dynamic_pricing, t.rates)
 
 
 def dynamic_revenue_by_vehicle_type(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
-    return P.dynamic_revenue_by_vehicle_type(t.records, t.vehicles,
+    return P.dynamic_revenue_by_vehicle_type(t.closed_records, t.vehicles,
                                              t.dynamic_pricing, t.rates)

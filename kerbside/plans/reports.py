@@ -18,16 +18,16 @@ def floor_occupancy(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_by_vehicle_type(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
-    return R.revenue_by_vehicle_type(t.records, t.vehicles)
+    return R.revenue_by_vehicle_type(t.closed_records, t.vehicles)
 
 
 def user_summary(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
-    return R.user_summary(t.users, t.vehicles, t.records, t.payments_distinct)
+    return R.user_summary(t.users, t.vehicles, t.records, t.paid_payments)
 
 
 def revenue_by_payment_method(spark: SparkSession, root: str) -> DataFrame:
-    return R.revenue_by_payment_method(TableSet(spark, root).payments_distinct)
+    return R.revenue_by_payment_method(TableSet(spark, root).paid_payments)
 
 
 def slot_usage(spark: SparkSession, root: str) -> DataFrame:
@@ -41,12 +41,12 @@ def last_entry_per_vehicle(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_totals(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
-    return R.daily_totals(t.records, t.payments_distinct)
+    return R.daily_totals(t.records, t.paid_payments)
 
 
 def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
-    return R.dashboard_kpis(t.parking_slots, t.payments_distinct, t.vehicles)
+    return R.dashboard_kpis(t.parking_slots, t.paid_payments, t.vehicles)
 
 
 def payment_summary(spark: SparkSession, root: str, user_id: int | None = None) -> DataFrame:
@@ -78,7 +78,7 @@ def daily_peak_hour(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_by_payment_type_daily(spark: SparkSession, root: str) -> DataFrame:
-    return R.revenue_by_payment_type_daily(TableSet(spark, root).payments_distinct)
+    return R.revenue_by_payment_type_daily(TableSet(spark, root).paid_payments)
 
 
 def frequent_vehicles_top_k(spark: SparkSession, root: str, k: int = TOP_K_VEHICLES) -> DataFrame:
@@ -87,12 +87,12 @@ def frequent_vehicles_top_k(spark: SparkSession, root: str, k: int = TOP_K_VEHIC
 
 
 def approx_distinct_vehicles_per_day(spark: SparkSession, root: str) -> DataFrame:
-    return R.approx_distinct_vehicles_per_day(TableSet(spark, root).parking_records)
+    return R.approx_distinct_vehicles_per_day(TableSet(spark, root).records)
 
 
 def approx_stay_quantiles_by_type(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
-    return R.approx_stay_quantiles_by_type(t.records, t.vehicles)
+    return R.approx_stay_quantiles_by_type(t.closed_records, t.vehicles)
 
 
 def all_vehicle_types(spark: SparkSession, root: str) -> DataFrame:

@@ -99,7 +99,8 @@ def request_log_intake(spark: SparkSession, root: str, out_dir: str) -> DataFram
     known = F.col("kind").isin(list(S.REQUEST_KINDS)) & F.col("event_time").isNotNull()
     write_table(log.where(~known), f"{folder}/quarantine", mode="append")
     routed = log.where(known).withColumn(EVENT_DATE, F.to_date("event_time"))
-    routed.write.mode("append").partitionBy("kind", EVENT_DATE).parquet(f"{folder}/requests")
+    (routed.hint("rebalance", "kind", EVENT_DATE)
+     .write.mode("append").partitionBy("kind", EVENT_DATE).parquet(f"{folder}/requests"))
     ordered = running_max_by_seq(log.select("seq", "event_time", "kind", "channel"), "seq", "event_time",
                                  "__prev_max")
     stats = (ordered.where(known)

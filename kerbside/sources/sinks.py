@@ -19,6 +19,10 @@ EVENT_DATE = "event_date"
 def write_table(df: DataFrame, path: str, partition_by: str | None = None,
                 mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return it read back."""
+    if partition_by:
+        # Group rows of one partition value into few tasks; adaptive execution
+        # splits a value that is too large for one task.
+        df = df.hint("rebalance", partition_by)
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(partition_by)

@@ -10,6 +10,7 @@ tables whose redelivered rows are full copies.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbside.sources.schemas import SCHEMAS, key_column
@@ -84,15 +85,39 @@ class TableSet:
     def distinct(self, name: str) -> DataFrame:
         return self.table(name).dropDuplicates([key_column(name)])
 
+    def distinct_where(self, name: str, condition) -> DataFrame:
+        """Rows meeting ``condition``, de-duplicated on the key.
+
+        Copies of a row are identical, so filtering before de-duplication
+        gives the same rows while the filter reaches the Parquet scan and
+        shrinks the shuffle.
+        """
+        return self.table(name).where(condition).dropDuplicates([key_column(name)])
+
     @property
     def records(self) -> DataFrame:
         """Distinct sessions."""
         return self.distinct("parking_records")
 
+    @property
+    def closed_records(self) -> DataFrame:
+        """Distinct sessions with an exit time."""
+        return self.distinct_where("parking_records", F.col("exit_time").isNotNull())
+
+    @property
+    def open_records(self) -> DataFrame:
+        """Distinct sessions without an exit time."""
+        return self.distinct_where("parking_records", F.col("exit_time").isNull())
+
     @property
     def payments_distinct(self) -> DataFrame:
         return self.distinct("payments")
 
+    @property
+    def paid_payments(self) -> DataFrame:
+        """Distinct payments whose status, trimmed and case-blind, is Paid."""
+        return self.distinct_where("payments", F.lower(F.trim("status")) == "paid")
+
     @property
     def slot_events_distinct(self) -> DataFrame:
         return self.distinct("slot_events")
