@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.changes.common import BatchResult, exists_flag, first_per_key, materialize, of_kind
+from kerbside.operators.changes.common import (BatchResult, exists_flag, first_per_key, materialize, of_kind,
+                                               only_keys)
 
 
 def delete_users(requests: DataFrame, users: DataFrame, vehicles: DataFrame,
@@ -50,7 +51,7 @@ def _delete_unreferenced(requests: DataFrame, kind: str, key: str, parent: DataF
     r = exists_flag(r, parent, key, key, "known")
     refs = None
     for child in children:
-        k = child.where(F.col(key).isNotNull()).select(key).distinct()
+        k = only_keys(child.select(key), key, r, key).distinct()
         refs = k if refs is None else refs.unionByName(k)
     r = exists_flag(r, refs.distinct(), key, key, "referenced")
     deletable = r.where(F.col("known") & ~F.col("referenced"))

@@ -20,7 +20,7 @@ from kerbside.functions import time as TM
 from kerbside.functions.ranking import rank_by_key
 from kerbside.operators.changes.common import (
     BatchResult, exists_flag, first_failure, first_per_key, materialize, method_or_default, of_kind,
-    only_if, outcome_columns, rejects_of, slot_event_rows, slot_updates, table_rows, with_new_ids)
+    only_if, only_keys, outcome_columns, rejects_of, slot_event_rows, slot_updates, table_rows, with_new_ids)
 from kerbside.operators.common import is_status
 from kerbside.operators.pricing import vehicle_tariffs
 
@@ -80,11 +80,13 @@ def check_out(requests: DataFrame, sessions: DataFrame, vehicles: DataFrame, rat
               payments: DataFrame, slots: DataFrame | None = None) -> BatchResult:
     """Close open sessions at the flat fee and record a Paid payment each.
 
-    ``sessions`` must be distinct.
+    Only the sessions the requests name are read from ``sessions`` (copies
+    of a session are dropped after that filter).
     """
     r = materialize(of_kind(requests, "exit").select("seq", "event_time", "record_id", "payment_method"))
-    s = sessions.select("record_id", F.col("vehicle_id").alias("s_vehicle"), "slot_id", "entry_time",
-                        F.col("exit_time").alias("s_exit"), F.lit(True).alias("s_known"))
+    named = only_keys(sessions, "record_id", r, "record_id").dropDuplicates(["record_id"])
+    s = named.select("record_id", F.col("vehicle_id").alias("s_vehicle"), "slot_id", "entry_time",
+                     F.col("exit_time").alias("s_exit"), F.lit(True).alias("s_known"))
     v = vehicle_tariffs(vehicles, rates).select(F.col("vehicle_id").alias("s_vehicle"), "base_rate",
                                                 F.lit(True).alias("v_known"))
     method, method_ok = method_or_default("payment_method", "Cash")

@@ -44,7 +44,7 @@ def vehicle_entry_batch(spark: SparkSession, root: str, out_dir: str | None = No
 
 def vehicle_checkout_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t = TableSet(spark, root)
-    res = CH.check_out(t.api_requests, t.records, t.vehicles, t.rates, t.payments, t.parking_slots)
+    res = CH.check_out(t.api_requests, t.parking_records, t.vehicles, t.rates, t.payments, t.parking_slots)
     return write_batch(spark, res, "checkouts", out_dir)
 
 
