@@ -9,15 +9,15 @@ from kerbside.functions.text import norm
 
 
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Add the columns of a single-row frame to every row of ``df``.
+    """Add the columns of a single-row frame (a global aggregate) to every row of ``df``.
 
-    The one-row side is broadcast through an equality join on a constant,
-    so its size is fixed at one row by construction.
+    Each column becomes a scalar subquery, evaluated once and inlined as a
+    value, so no join (and no nested-loop or Cartesian plan) is involved.
     """
-    k = "__one"
-    return (df.withColumn(k, F.lit(1))
-            .join(F.broadcast(one_row.withColumn(k, F.lit(1))), k)
-            .drop(k))
+    out = df
+    for c in one_row.columns:
+        out = out.withColumn(c, one_row.select(c).scalar())
+    return out
 
 
 def is_status(c: str, value: str) -> Column:
