@@ -22,17 +22,28 @@ from kerbside.operators.changes.common import (
     BatchResult, exists_flag, first_failure, first_per_key, materialize, method_or_default, of_kind,
     only_if, only_keys, outcome_columns, rejects_of, slot_event_rows, slot_updates, table_rows, with_new_ids)
 from kerbside.operators.common import is_status
-from kerbside.operators.pricing import vehicle_tariffs
+from kerbside.operators.pricing import pick_band, vehicle_tariffs
 
 
 def record_entries(requests: DataFrame, vehicles: DataFrame, slots: DataFrame,
-                   records: DataFrame) -> BatchResult:
-    """Admit entry requests: open sessions and occupy slots."""
+                   records: DataFrame, rule: str = "db") -> BatchResult:
+    """Admit entry requests: open sessions and occupy slots.
+
+    ``db`` (the procedure rule) checks the vehicle, the slot's availability
+    and allocates a slot when none is named; ``api`` checks only that the
+    named vehicle and slot exist.
+    """
     r = materialize(of_kind(requests, "entry").select("seq", "event_time", "vehicle_id", "slot_id"))
     r = exists_flag(r, vehicles, "vehicle_id", "vehicle_id", "vehicle_ok")
     free = slots.where(is_status("status", "Available")).select("slot_id")
     r = exists_flag(r, slots, "slot_id", "slot_id", "slot_known")
     r = exists_flag(r, free, "slot_id", "slot_id", "slot_free")
+    if rule == "api":
+        decided = materialize(r.select("seq", "event_time", "vehicle_id", "slot_id", first_failure([
+            (~F.col("vehicle_ok"), "unknown vehicle"),
+            (F.col("slot_id").isNull(), "missing slot"),
+            (~F.col("slot_known"), "unknown slot")]).alias("reason")))
+        return _entries_result(decided, slots, records)
 
     named = r.where(F.col("slot_id").isNotNull())
     named_ok = first_per_key(named.where(F.col("vehicle_ok") & F.col("slot_free")), "slot_id")
@@ -57,6 +68,10 @@ def record_entries(requests: DataFrame, vehicles: DataFrame, slots: DataFrame,
                                    (F.col("given_slot").isNull(), "no free slot")]).alias("reason")))
 
     decided = materialize(named.unionByName(auto))
+    return _entries_result(decided, slots, records)
+
+
+def _entries_result(decided: DataFrame, slots: DataFrame, records: DataFrame) -> BatchResult:
     accepted = materialize(with_new_ids(decided.where(F.col("reason").isNull()), records,
                                         "record_id", "record_id"))
     out = decided.join(accepted.select("seq", "record_id"), "seq", "left")
@@ -77,8 +92,14 @@ def record_entries(requests: DataFrame, vehicles: DataFrame, slots: DataFrame,
 
 
 def check_out(requests: DataFrame, sessions: DataFrame, vehicles: DataFrame, rates: DataFrame,
-              payments: DataFrame, slots: DataFrame | None = None) -> BatchResult:
-    """Close open sessions at the flat fee and record a Paid payment each.
+              payments: DataFrame, slots: DataFrame | None = None, rule: str = "api",
+              pricing: DataFrame | None = None) -> BatchResult:
+    """Close open sessions and record a Paid payment each.
+
+    ``api`` charges the flat fee and accepts Cash, Card, Online or Pending;
+    ``db`` (the procedure rule) charges the time-of-day fee, which needs
+    ``pricing``, and accepts only Cash, Card or Online. ``hours`` is null
+    under ``db``, whose fee is pro rata.
 
     Only the sessions the requests name are read from ``sessions`` (copies
     of a session are dropped after that filter).
@@ -87,9 +108,12 @@ def check_out(requests: DataFrame, sessions: DataFrame, vehicles: DataFrame, rat
     named = only_keys(sessions, "record_id", r, "record_id").dropDuplicates(["record_id"])
     s = named.select("record_id", F.col("vehicle_id").alias("s_vehicle"), "slot_id", "entry_time",
                      F.col("exit_time").alias("s_exit"), F.lit(True).alias("s_known"))
-    v = vehicle_tariffs(vehicles, rates).select(F.col("vehicle_id").alias("s_vehicle"), "base_rate",
-                                                F.lit(True).alias("v_known"))
+    v = vehicle_tariffs(vehicles, rates, pricing if rule == "db" else None)
+    v = v.select(F.col("vehicle_id").alias("s_vehicle"), "base_rate",
+                 *(["bands"] if rule == "db" else []), F.lit(True).alias("v_known"))
     method, method_ok = method_or_default("payment_method", "Cash")
+    if rule == "db":
+        method_ok = method_ok & (method != F.lit("Pending"))
     j = (r.join(s, "record_id", "left").join(v, "s_vehicle", "left")
          .withColumn("method", method).withColumn("method_ok", method_ok))
     static = first_failure([
@@ -105,10 +129,18 @@ def check_out(requests: DataFrame, sessions: DataFrame, vehicles: DataFrame, rat
                         F.when(~F.coalesce(F.col("is_first"), F.lit(False)), F.lit("closed by an earlier request")))
     j = materialize(j.withColumn("reason", reason))
     ok = F.col("reason").isNull()
-    acc = (j.where(ok)
-           .withColumn("hours", TM.billable_hours("entry_time", "event_time"))
-           .withColumn("rate", F.coalesce("base_rate", M.default_rate()).cast(M.RATE))
-           .withColumn("fee", (F.col("hours") * F.col("rate")).cast(M.MONEY)))
+    if rule == "db":
+        band = pick_band(F.coalesce("bands", F.array()), F.col("entry_time"))
+        minutes = F.greatest(F.lit(1).cast("long"), TM.minute_boundaries_crossed("entry_time", "event_time"))
+        acc = (j.where(ok)
+               .withColumn("hours", F.lit(None).cast("long"))
+               .withColumn("rate", F.coalesce(band["price"], "base_rate", M.default_rate()).cast(M.RATE))
+               .withColumn("fee", M.prorated_fee(minutes, F.col("rate"))))
+    else:
+        acc = (j.where(ok)
+               .withColumn("hours", TM.billable_hours("entry_time", "event_time"))
+               .withColumn("rate", F.coalesce("base_rate", M.default_rate()).cast(M.RATE))
+               .withColumn("fee", (F.col("hours") * F.col("rate")).cast(M.MONEY)))
     acc = materialize(with_new_ids(acc, payments, "payment_id", "payment_id"))
     out = j.select("seq", "reason").join(
         acc.select("seq", "record_id", "event_time", "hours", "rate", "fee", "payment_id", "method"),

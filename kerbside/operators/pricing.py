@@ -146,21 +146,34 @@ def bill_flat(sessions: DataFrame, vehicles: DataFrame, rates: DataFrame) -> Dat
             .withColumn("fee", (F.col("hours") * F.col("rate")).cast(M.MONEY)))
 
 
+def quote_hours(start: str, end: str, rule: str = "api"):
+    """Whole hours of a booking, at least one.
+
+    ``api`` rounds the elapsed time up to hours; ``db`` rounds up the minute
+    boundaries crossed.
+    """
+    if rule == "db":
+        minutes = TM.minute_boundaries_crossed(start, end)
+        return F.greatest(F.lit(1).cast("long"), F.ceil(minutes / F.lit(60)).cast("long"))
+    return TM.billable_hours(start, end)
+
+
 def quote_reservations(reservations: DataFrame, vehicles: DataFrame,
-                       rates: DataFrame) -> DataFrame:
+                       rates: DataFrame, rule: str = "api") -> DataFrame:
     """Booking quote: whole hours, at least one, at the base rate.
 
-    A booking whose vehicle does not exist is priced as a Car; a type with
-    no rate costs 100.00. Price bands are never used.
+    Under ``api`` a booking whose vehicle does not exist is priced as a Car;
+    under ``db`` it costs the default 100.00, as does a type with no rate.
+    Price bands are never used.
     """
     v = vehicles.select("vehicle_id", norm("vehicle_type").alias("vtype"))
-    r = (reservations.select("reservation_id", "vehicle_id", "start_time", "end_time")
-         .join(v, "vehicle_id", "left")
-         .withColumn("type_key", F.coalesce("vtype", F.lit("car"))))
+    r = reservations.select("reservation_id", "vehicle_id", "start_time", "end_time").join(v, "vehicle_id", "left")
+    missing_type = F.lit("car") if rule == "api" else F.lit(None).cast("string")
+    r = r.withColumn("type_key", F.coalesce("vtype", missing_type))
     base = broadcast_if_small(base_rates(rates), SMALL_LOOKUP_ROWS)
     return (r.join(base, "type_key", "left")
             .select("reservation_id",
-                    TM.billable_hours("start_time", "end_time").alias("hours"),
+                    quote_hours("start_time", "end_time", rule).alias("hours"),
                     F.coalesce("base_rate", M.default_rate()).cast(M.RATE).alias("rate"))
             .withColumn("fee", (F.col("hours") * F.col("rate")).cast(M.MONEY)))
 

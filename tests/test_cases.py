@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbside.operators import analytics as A
 from kerbside.operators import catalog as C
@@ -334,3 +335,42 @@ def test_concurrency_counts_touching_stays_once(spark):
              exit_time=ts("2024-01-01 11:00:00"))])
     got = [tuple(r) for r in IV.concurrent_sessions_per_slot(records).collect()]
     assert got == [(1, 3, 1, 2)]
+
+
+def test_procedure_rules(spark, tariff):
+    rates, pricing = tariff
+    users, vehicles, slots, res, pay = _booking_tables(spark)
+
+    def book(seq, start, end, method=None):
+        return dict(seq=seq, event_time=ts("2024-01-01 08:00:00"), kind="book", channel="online", vehicle_id=1,
+                    slot_id=1, user_id=1, start_time=ts(f"2024-01-01 {start}"), end_time=ts(f"2024-01-01 {end}"),
+                    payment_method=method)
+
+    req = frame(spark, "api_requests", [book(1, "10:00:59", "11:01:00", "Pending"), book(2, "13:00:00", "15:00:00"),
+                                        book(3, "16:00:00", "17:00:00")])
+    out = {r["seq"]: r for r in CH.book(req, res, vehicles, users, slots, rates, pay, rule="db").outcomes.collect()}
+    assert [out[s]["outcome"] for s in (1, 2, 3)] == ["accepted", "rejected", "rejected"]
+    assert (out[1]["hours"], out[1]["fee"], out[1]["payment_status"]) == (2, D("200.00"), "Pending")
+    quotes = P.quote_reservations(frame(spark, "reservations", [
+        dict(reservation_id=1, vehicle_id=9, slot_id=1, start_time=ts("2024-01-01 10:00:59"),
+             end_time=ts("2024-01-01 11:01:00"), status="Active")]), vehicles, rates, rule="db").first()
+    assert (quotes["hours"], quotes["fee"]) == (2, D("200.00"))
+
+    entries = frame(spark, "api_requests", [
+        dict(seq=1, event_time=ts("2024-01-01 08:00:00"), kind="entry", channel="desk", vehicle_id=1, slot_id=1),
+        dict(seq=2, event_time=ts("2024-01-01 08:00:00"), kind="entry", channel="desk", vehicle_id=1, slot_id=1)])
+    occupied = slots.withColumn("status", F.lit("Occupied"))
+    api = {r["seq"]: r["outcome"] for r in CH.record_entries(entries, vehicles, occupied, frame(
+        spark, "parking_records", []), rule="api").outcomes.collect()}
+    assert api == {1: "accepted", 2: "accepted"}
+
+    records = frame(spark, "parking_records", [dict(record_id=1, vehicle_id=1, slot_id=1,
+                                                    entry_time=ts("2024-01-01 08:30:00"))])
+    exits = frame(spark, "api_requests", [
+        dict(seq=1, event_time=ts("2024-01-01 10:00:00"), kind="exit", channel="desk", record_id=1,
+             payment_method="Pending"),
+        dict(seq=2, event_time=ts("2024-01-01 10:00:00"), kind="exit", channel="desk", record_id=1)])
+    db = {r["seq"]: r for r in CH.check_out(exits, records, vehicles, rates, pay, rule="db",
+                                            pricing=pricing).outcomes.collect()}
+    assert db[1]["outcome"] == "rejected"
+    assert (db[2]["outcome"], db[2]["rate"], db[2]["fee"]) == ("accepted", D("140.00"), D("210.00"))
