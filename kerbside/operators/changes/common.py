@@ -25,10 +25,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.ranking import rank_by_key
+from kerbside.functions.ranking import materialize, rank_by_key
 from kerbside.functions.text import canonical, norm
 from kerbside.operators.common import attach_one_row
-from kerbside.session import ensure_checkpoint_dir
 from kerbside.sources.schemas import PAYMENT_METHODS, SCHEMAS
 
 
@@ -51,16 +50,6 @@ def of_kind(requests: DataFrame, *kinds: str) -> DataFrame:
     return requests.where(norm("kind").isin(list(kinds))).dropDuplicates(["seq"])
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written copy.
-
-    Used where one intermediate result feeds several outputs, so that each
-    output does not recompute it, and to cut long lineages.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def first_failure(checks: list[tuple[Column, str]]) -> Column:
     """The reason of the first check whose condition holds, else null."""
     out = F.lit(None).cast("string")

@@ -39,6 +39,14 @@ def _failed_checks(table: str) -> list[Column]:
     return checks
 
 
+def failed_checks_column(table: str) -> Column | None:
+    """Array of the names of the checks a row of ``table`` fails (None: no checks)."""
+    checks = _failed_checks(table)
+    if not checks:
+        return None
+    return F.filter(F.array(*checks), lambda x: x.isNotNull())
+
+
 def table_violations(table: str, df: DataFrame) -> DataFrame:
     """(table_name, row_id, check_name) for each failed check of one table."""
     checks = _failed_checks(table)

@@ -19,6 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from kerbside.functions.scan import running_max_by_seq
+from kerbside.functions.ranking import materialize
 from kerbside.functions.text import canonical, norm
 from kerbside.sources import schemas as S
 from kerbside.sources.sinks import EVENT_DATE, write_snapshot_table, write_table
@@ -59,28 +60,33 @@ def intake_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def snapshot_intake(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Load, normalise, de-duplicate, quarantine and write a snapshot; return counts."""
+    """Load, normalise, de-duplicate, quarantine and write a snapshot; return counts.
+
+    Column constraints are per-row tests, so each table is tagged with its
+    failed checks in the pass that writes it: clean rows go to
+    ``tables/<table>``, failing rows with their reasons to
+    ``quarantine/rows``. Duplicate keys and orphaned references are findings
+    about several rows or tables; they are listed under ``quarantine/keys``
+    and ``quarantine/orphans`` and the rows stay in the snapshot.
+    """
     from kerbside.operators import quality as Q
+    folder = out_dir.rstrip("/")
     raw = {name: read_table(spark, root, name, verify=True) for name in S.TABLES}
     clean = {name: normalise_enums(name, df).distinct() for name, df in raw.items()}
-    checked = {n: clean[n] for n in Q.CHECKED_TABLES}
-    violations = Q.row_constraint_violations(checked)
-    quarantine = (violations.select("table_name", "row_id", F.col("check_name").alias("reason"))
-                  .unionByName(Q.duplicate_key_violations(checked).select(
-                      "table_name", F.lit(None).cast("long").alias("row_id"),
-                      F.concat(F.lit("duplicate "), F.col("key_name"), F.lit(" "), F.col("key_value"))
-                      .alias("reason")))
-                  .unionByName(Q.orphan_references(checked).select(
-                      F.col("child_table").alias("table_name"), "row_id",
-                      F.concat(F.lit("orphan "), F.col("child_column")).alias("reason"))))
-    folder = out_dir.rstrip("/")
-    write_table(quarantine, f"{folder}/quarantine")
-    bad = violations.select("table_name", "row_id").distinct()
     for name, df in clean.items():
-        key = S.key_column(name)
-        rejected = bad.where(F.col("table_name") == name).select(F.col("row_id").alias(key))
-        keep = df.join(rejected, key, "left_anti") if name in Q.CHECKED_TABLES else df
-        write_snapshot_table(name, keep, f"{folder}/tables")
+        checks = Q.failed_checks_column(name)
+        if checks is None:
+            write_snapshot_table(name, df, f"{folder}/tables")
+            continue
+        tagged = materialize(df.withColumn("__failed", checks))
+        write_snapshot_table(name, tagged.where(F.size("__failed") == 0).drop("__failed"), f"{folder}/tables")
+        bad = tagged.where(F.size("__failed") > 0).select(
+            F.lit(name).alias("table_name"), F.col(S.key_column(name)).alias("row_id"),
+            F.explode("__failed").alias("reason"))
+        write_table(bad, f"{folder}/quarantine/rows", mode="append")
+    checked = {n: clean[n] for n in Q.CHECKED_TABLES}
+    write_table(Q.duplicate_key_violations(checked), f"{folder}/quarantine/keys")
+    write_table(Q.orphan_references(checked), f"{folder}/quarantine/orphans")
     return intake_counts(raw)
 
 
