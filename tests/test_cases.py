@@ -374,3 +374,30 @@ def test_procedure_rules(spark, tariff):
                                             pricing=pricing).outcomes.collect()}
     assert db[1]["outcome"] == "rejected"
     assert (db[2]["outcome"], db[2]["rate"], db[2]["fee"]) == ("accepted", D("140.00"), D("210.00"))
+
+
+def test_full_refresh_is_idempotent(spark):
+    slots = frame(spark, "parking_slots", [dict(slot_id=1, slot_number="S1", status="Available",
+                                                is_reserved=False, floor_number=1)])
+    vehicles = frame(spark, "vehicles", [dict(vehicle_id=1, plate_number="A", vehicle_type="EV")])
+    records = frame(spark, "parking_records", [
+        dict(record_id=1, vehicle_id=1, slot_id=1, entry_time=ts("2024-01-01 10:00:00")),
+        dict(record_id=2, vehicle_id=1, slot_id=1, entry_time=ts("2024-01-02 09:00:00"))])
+    payments = frame(spark, "payments", [])
+    stored = frame(spark, "analytics", [dict(analytics_id=3, report_date=dt.date(2024, 1, 1), total_vehicles=9,
+                                             total_revenue=D("5.00"), peak_hour="1:00", occupancy_rate=1.0,
+                                             ev_usage_count=0, vip_usage_count=4,
+                                             generated_at=ts("2023-12-31 00:00:00")),
+                                        dict(analytics_id=4, report_date=dt.date(2023, 12, 30), total_vehicles=2,
+                                             total_revenue=D("1.00"), peak_hour="2:00", occupancy_rate=2.0,
+                                             ev_usage_count=0, vip_usage_count=0,
+                                             generated_at=ts("2023-12-31 00:00:00"))])
+    as_of = ts("2024-01-03 00:00:00")
+    once = A.refresh_analytics(stored, records, payments, slots, vehicles, as_of)
+    got = {r["report_date"]: r for r in once.collect()}
+    assert (got[dt.date(2024, 1, 1)]["analytics_id"], got[dt.date(2024, 1, 1)]["vip_usage_count"],
+            got[dt.date(2024, 1, 1)]["total_vehicles"], got[dt.date(2024, 1, 1)]["peak_hour"]) == (3, 4, 1, "10:00")
+    assert got[dt.date(2024, 1, 2)]["analytics_id"] == 5 and got[dt.date(2024, 1, 2)]["occupancy_rate"] == 100.0
+    assert got[dt.date(2023, 12, 30)]["generated_at"] == ts("2023-12-31 00:00:00")
+    twice = A.refresh_analytics(once, records, payments, slots, vehicles, as_of)
+    assert sorted(twice.collect()) == sorted(once.collect())
