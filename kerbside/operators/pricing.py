@@ -63,16 +63,28 @@ def pick_band(bands: Column, entry_time: Column) -> Column:
     return F.array_min(ranked)
 
 
+def attach_tariffs(df: DataFrame, rates: DataFrame, pricing: DataFrame | None = None) -> DataFrame:
+    """Add base rate (and bands) to rows that carry a normalised ``vehicle_type``.
+
+    The rate card and band lists are small, checked lookup tables joined by
+    broadcast, so rows of ``df`` are not moved.
+    """
+    out = df.join(broadcast_if_small(base_rates(rates), SMALL_LOOKUP_ROWS),
+                  F.col("vehicle_type") == F.col("type_key"), "left").drop("type_key")
+    if pricing is not None:
+        out = out.join(broadcast_if_small(band_lists(pricing), SMALL_LOOKUP_ROWS),
+                       F.col("vehicle_type") == F.col("type_key"), "left").drop("type_key")
+    return out
+
+
+def vehicle_types(vehicles: DataFrame) -> DataFrame:
+    return vehicles.select("vehicle_id", norm("vehicle_type").alias("vehicle_type"))
+
+
 def vehicle_tariffs(vehicles: DataFrame, rates: DataFrame,
                     pricing: DataFrame | None = None) -> DataFrame:
     """Vehicles with normalised type, base rate and (optionally) bands."""
-    v = vehicles.select("vehicle_id", norm("vehicle_type").alias("vehicle_type"))
-    v = v.join(broadcast_if_small(base_rates(rates), SMALL_LOOKUP_ROWS),
-               F.col("vehicle_type") == F.col("type_key"), "left").drop("type_key")
-    if pricing is not None:
-        v = v.join(broadcast_if_small(band_lists(pricing), SMALL_LOOKUP_ROWS),
-                   F.col("vehicle_type") == F.col("type_key"), "left").drop("type_key")
-    return v
+    return attach_tariffs(vehicle_types(vehicles), rates, pricing)
 
 
 def resolve_base_rate(vehicles: DataFrame, rates: DataFrame) -> DataFrame:
@@ -85,8 +97,7 @@ def resolve_base_rate(vehicles: DataFrame, rates: DataFrame) -> DataFrame:
 
 def _with_tariff(sessions: DataFrame, vehicles: DataFrame, pricing: DataFrame,
                  rates: DataFrame) -> DataFrame:
-    tariffs = vehicle_tariffs(vehicles, rates, pricing)
-    s = sessions.join(tariffs, "vehicle_id")
+    s = attach_tariffs(sessions.join(vehicle_types(vehicles), "vehicle_id"), rates, pricing)
     band = pick_band(F.coalesce("bands", F.array()), F.col("entry_time"))
     return (s.withColumn("__band", band)
             .withColumn("rate_source",
@@ -137,9 +148,8 @@ def bill_dynamic(sessions: DataFrame, vehicles: DataFrame, pricing: DataFrame,
 
 def bill_flat(sessions: DataFrame, vehicles: DataFrame, rates: DataFrame) -> DataFrame:
     """Flat hourly charge of every closed session whose vehicle exists."""
-    v = vehicle_tariffs(vehicles, rates)
     s = closed(sessions).select("record_id", "vehicle_id", "entry_time", "exit_time")
-    return (s.join(v, "vehicle_id")
+    return (attach_tariffs(s.join(vehicle_types(vehicles), "vehicle_id"), rates)
             .select("record_id", "vehicle_type",
                     TM.billable_hours("entry_time", "exit_time").alias("hours"),
                     F.coalesce("base_rate", M.default_rate()).cast(M.RATE).alias("rate"))
