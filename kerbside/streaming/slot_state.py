@@ -46,6 +46,18 @@ def current_latest(spark: SparkSession, out_dir: str, upto: int | None = None) -
     return latest_per_key(parts, ["slot_id"], ["last_kind"])
 
 
+LATEST = T.StructType([T.StructField("slot_id", T.LongType()), T.StructField("last_kind", T.StringType())])
+
+
+def read_latest_snapshot(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
+    """The newest compacted latest-event snapshot written at or before ``batch_id`` (empty if none)."""
+    parts = read_parts(spark, out_dir, "latest", LATEST).where(F.col(BATCH) <= batch_id)
+    newest = parts.agg(F.max(BATCH)).first()[0]
+    if newest is None:
+        return spark.createDataFrame([], LATEST)
+    return parts.where(F.col(BATCH) == newest).drop(BATCH)
+
+
 def floor_counts(states: DataFrame, slots: DataFrame) -> DataFrame:
     """Per floor: total slots and slots by resulting status."""
     s = slots.select("slot_id", "floor_number").join(states, "slot_id")
@@ -66,10 +78,18 @@ def start_slot_state(spark: SparkSession, source: str, out_dir: str, slots: Data
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch_part(batch, out, "slot_updates", batch_id)
         if with_floors and slots is not None:
-            changed_floors = (slots.join(batch.select("slot_id"), "slot_id", "left_semi")
+            # Compacted latest event per slot: the previous batch's snapshot
+            # with this batch's changed slots replaced, so each batch reads
+            # one snapshot rather than every earlier batch.
+            previous = read_latest_snapshot(spark, out, batch_id - 1)
+            changed = batch.select("slot_id", "last_kind")
+            latest = previous.join(changed.select("slot_id"), "slot_id", "left_anti").unionByName(changed)
+            write_batch_part(latest, out, "latest", batch_id)
+            latest = read_latest_snapshot(spark, out, batch_id)
+            changed_floors = (slots.join(changed.select("slot_id"), "slot_id", "left_semi")
                               .select("floor_number").distinct())
-            states = apply_slot_state(slots, current_latest(spark, out, batch_id))
-            counts = floor_counts(states, slots).join(changed_floors, "floor_number", "left_semi")
+            counts = floor_counts(apply_slot_state(slots, latest), slots).join(
+                changed_floors, "floor_number", "left_semi")
             write_batch_part(counts, out, "floor_updates", batch_id)
 
     writer = (latest_events(events).writeStream.outputMode("update")
