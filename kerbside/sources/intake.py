@@ -132,5 +132,6 @@ def _read_progress(spark: SparkSession, folder: str) -> int | None:
 
 
 def _write_progress(spark: SparkSession, folder: str, last_seq: int) -> None:
-    (spark.createDataFrame([(int(last_seq),)], "last_seq long")
-     .write.mode("overwrite").json(f"{folder}/_progress"))
+    """Record the last processed ``seq``; each run adds a file and readers take the maximum."""
+    (spark.createDataFrame([(int(last_seq),)], "last_seq long").coalesce(1)
+     .write.mode("append").json(f"{folder}/_progress"))

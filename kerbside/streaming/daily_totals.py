@@ -15,6 +15,8 @@ and revenue only) and written as a new analytics snapshot.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,5 +93,5 @@ def run_daily_totals_stream(spark: SparkSession, records_source: str, payments_s
     run_to_end(start_daily_totals(spark, records_source, payments_source, out_dir, checkpoint))
     totals = daily_totals_result(spark, out_dir)
     merged = upsert_analytics(analytics, totals, generated_at, ("total_vehicles", "total_revenue"))
-    write_table(merged, f"{out_dir.rstrip('/')}/analytics", mode="overwrite")
+    write_table(merged, f"{out_dir.rstrip('/')}/analytics/run={uuid.uuid4().hex[:12]}")
     return totals
