@@ -10,7 +10,7 @@ from kerbside.plans import reports
 from support import data_dir, duck_connection
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_distinct_vehicles_within_five_percent(spark, scale):
     root = data_dir(scale)
     got = {r["report_date"]: r for r in reports.approx_distinct_vehicles_per_day(spark, root).collect()}
@@ -23,7 +23,7 @@ def test_distinct_vehicles_within_five_percent(spark, scale):
         assert abs(got[d]["approx_vehicles"] - vehicles) <= 0.05 * vehicles
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_stay_quantiles_within_rank_error(spark, scale):
     root = data_dir(scale)
     got = {r["vehicle_type"]: r for r in reports.approx_stay_quantiles_by_type(spark, root).collect()}
