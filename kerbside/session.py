@@ -63,8 +63,15 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``Dataset.checkpoint()`` usable, keeping any folder already set."""
-    sc = spark.sparkContext
+    """Make ``Dataset.checkpoint()`` usable, keeping any folder already set.
+
+    Sessions without a local ``SparkContext`` handle take the folder from the
+    ``spark.checkpoint.dir`` setting on the server side.
+    """
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return shared_dir(spark)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(spark).rstrip("/") + "/rdd")
     return sc.getCheckpointDir()
