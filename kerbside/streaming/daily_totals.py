@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.functions import money as M
+from kerbside.functions.ranking import materialize
 from kerbside.operators.analytics import upsert_analytics
 from kerbside.operators.common import is_status
 from kerbside.sources.sinks import write_table
@@ -64,11 +65,13 @@ def start_daily_totals(spark: SparkSession, records_source: str, payments_source
                      read_stream(spark, payments_source, "payments", max_files))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["kind", "id"])
+        fresh = materialize(batch.dropDuplicates(["kind", "id"]))
         fresh.write.mode("overwrite").partitionBy("report_date").parquet(f"{out}/facts/batch_id={batch_id}")
-        touched = fresh.select("report_date").distinct()
-        all_facts = read_parts(spark, out, "facts", FACTS).where(F.col("batch_id") <= batch_id)
-        relevant = all_facts.join(touched, "report_date", "left_semi")
+        # A batch touches few dates; filtering on them as literals prunes the
+        # fact partitions of every other date.
+        touched = [r[0] for r in fresh.select("report_date").distinct().collect()]
+        relevant = (read_parts(spark, out, "facts", FACTS)
+                    .where((F.col("batch_id") <= batch_id) & F.col("report_date").isin(touched)))
         write_batch_part(totals_of(relevant.drop("batch_id")), out, "totals", batch_id)
 
     writer = (facts.writeStream.outputMode("append")
