@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions import money as M
 from kerbside.functions import time as TM
 from kerbside.operators.common import paid
 from kerbside.operators.intervals import DAY_SECONDS, active_reservations
@@ -68,3 +69,23 @@ def unpaid_closed_sessions(sessions: DataFrame, payments: DataFrame) -> DataFram
             .join(settled, "record_id", "left_anti")
             .select("record_id", "vehicle_id", "slot_id", "entry_time", "exit_time", "fee"))
 
+
+
+def stored_fee_audit(sessions: DataFrame, vehicles: DataFrame, rates: DataFrame) -> DataFrame:
+    """Closed sessions whose stored fee differs from the flat charge under the current rate card.
+
+    Stored fees were set at check-out under the prices of that day, and some
+    were rounded by hand, so a difference points at a rate change or a manual
+    adjustment. ``difference`` is stored minus recomputed. ``sessions`` must be
+    distinct.
+    """
+    from kerbside.operators.pricing import attach_tariffs, vehicle_types
+    closed = sessions.where(F.col("exit_time").isNotNull() & F.col("fee").isNotNull()).select(
+        "record_id", "vehicle_id", "entry_time", "exit_time", F.col("fee").alias("stored_fee"))
+    priced = (attach_tariffs(closed.join(vehicle_types(vehicles), "vehicle_id"), rates)
+              .withColumn("hours", TM.billable_hours("entry_time", "exit_time"))
+              .withColumn("rate", F.coalesce("base_rate", M.default_rate()).cast(M.RATE))
+              .withColumn("flat_fee", (F.col("hours") * F.col("rate")).cast(M.MONEY)))
+    return (priced.where(F.col("stored_fee") != F.col("flat_fee"))
+            .select("record_id", "vehicle_type", "hours", "rate", "stored_fee", "flat_fee",
+                    (F.col("stored_fee") - F.col("flat_fee")).cast(M.MONEY).alias("difference")))

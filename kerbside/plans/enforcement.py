@@ -32,3 +32,8 @@ def reservation_no_shows(spark: SparkSession, root: str, as_of=None) -> DataFram
 def unpaid_closed_sessions(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
     return E.unpaid_closed_sessions(t.closed_records, t.paid_payments)
+
+
+def stored_fee_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return E.stored_fee_audit(t.closed_records, t.vehicles, t.rates)

@@ -25,7 +25,8 @@ READ_ONLY = {
     "occupancy": ("slot_state", "allocate_slots", "reservation_conflicts", "active_reservation_overlaps",
                   "concurrent_sessions_per_slot", "hourly_occupancy_by_floor"),
     "quality": ("row_constraint_violations", "duplicate_key_violations", "orphan_references"),
-    "enforcement": ("overstay_candidates", "reservation_no_shows", "unpaid_closed_sessions"),
+    "enforcement": ("overstay_candidates", "reservation_no_shows", "unpaid_closed_sessions",
+                    "stored_fee_audit"),
 }
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas")
