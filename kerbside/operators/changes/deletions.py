@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.changes.common import (BatchResult, exists_flag, first_per_key, materialize, of_kind,
+from kerbside.functions.ranking import materialize
+from kerbside.operators.changes.common import (BatchResult, exists_flag, first_per_key, of_kind,
                                                only_keys)
 
 
