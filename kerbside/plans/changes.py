@@ -37,78 +37,92 @@ def write_batch(spark: SparkSession, result: CH.BatchResult, label: str,
 
 
 def vehicle_entry_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Admit entry requests: open sessions and occupy slots."""
     t = TableSet(spark, root)
     res = CH.record_entries(t.api_requests, t.vehicles, t.parking_slots, t.parking_records)
     return write_batch(spark, res, "entries", out_dir)
 
 
 def vehicle_checkout_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Close open sessions and record a Paid payment each."""
     t = TableSet(spark, root)
     res = CH.check_out(t.api_requests, t.parking_records, t.vehicles, t.rates, t.payments, t.parking_slots)
     return write_batch(spark, res, "checkouts", out_dir)
 
 
 def reservation_booking_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Admit booking requests in arrival order."""
     t = TableSet(spark, root)
     res = CH.book(t.api_requests, t.reservations, t.vehicles, t.users, t.parking_slots, t.rates, t.payments)
     return write_batch(spark, res, "bookings", out_dir)
 
 
 def reservation_cancellation_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Mark bookings Cancelled whatever their status; unknown ids are ignored."""
     t = TableSet(spark, root)
     res = CH.cancel(t.api_requests, t.reservations, t.parking_slots)
     return write_batch(spark, res, "cancellations", out_dir)
 
 
 def payment_settlement_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Set payments Paid with a method, keeping the payment time."""
     t = TableSet(spark, root)
     return write_batch(spark, CH.settle(t.api_requests, t.payments_distinct), "settlements", out_dir)
 
 
 def fine_issue_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Add Unpaid fines after checking reason, amount and any given links."""
     t = TableSet(spark, root)
     res = CH.issue_fines(t.api_requests, t.fines, t.parking_records, t.users, t.vehicles)
     return write_batch(spark, res, "fines-issued", out_dir)
 
 
 def fine_payment_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Mark fines Paid and add a Paid payment carrying the fine and its session."""
     t = TableSet(spark, root)
     return write_batch(spark, CH.pay_fines(t.api_requests, t.fines, t.payments), "fines-paid", out_dir)
 
 
 def user_registration_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Create accounts; the password is stored as an unsalted upper-case SHA-256 hex."""
     t = TableSet(spark, root)
     return write_batch(spark, CH.register_users(t.api_requests, t.users), "users-added", out_dir)
 
 
 def vehicle_registration_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Create vehicles: a new plate, type default Car, empty texts as nulls."""
     t = TableSet(spark, root)
     return write_batch(spark, CH.register_vehicles(t.api_requests, t.vehicles, t.users), "vehicles-added", out_dir)
 
 
 def slot_registration_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Create Available slots: a new slot number; a missing or zero floor is 1."""
     t = TableSet(spark, root)
     return write_batch(spark, CH.register_slots(t.api_requests, t.parking_slots), "slots-added", out_dir)
 
 
 def rate_change_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Apply rate inserts, reprices and deletes in ``seq`` order."""
     t = TableSet(spark, root)
     return write_batch(spark, CH.apply_rate_changes(t.api_requests, t.rates), "rates", out_dir)
 
 
 def user_deletion_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Delete users and null their id in vehicles, bookings and fines."""
     t = TableSet(spark, root)
     res = CH.delete_users(t.api_requests, t.users, t.vehicles, t.reservations, t.fines)
     return write_batch(spark, res, "users-deleted", out_dir)
 
 
 def vehicle_deletion_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Delete vehicles that no session, booking or fine refers to."""
     t = TableSet(spark, root)
     res = CH.delete_vehicles(t.api_requests, t.vehicles, t.parking_records, t.reservations, t.fines)
     return write_batch(spark, res, "vehicles-deleted", out_dir)
 
 
 def slot_deletion_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Delete slots that no session or booking refers to."""
     t = TableSet(spark, root)
     res = CH.delete_slots(t.api_requests, t.parking_slots, t.parking_records, t.reservations)
     return write_batch(spark, res, "slots-deleted", out_dir)
