@@ -101,7 +101,7 @@ def request_log_intake(spark: SparkSession, root: str, out_dir: str) -> DataFram
     log = read_table(spark, root, "api_requests", verify=True).dropDuplicates(["seq"])
     if progress is not None:
         log = log.where(F.col("seq") > F.lit(progress))
-    log = log.withColumn("kind", norm("kind")).withColumn("channel", norm("channel"))
+    log = materialize(log.withColumn("kind", norm("kind")).withColumn("channel", norm("channel")))
     known = F.col("kind").isin(list(S.REQUEST_KINDS)) & F.col("event_time").isNotNull()
     write_table(log.where(~known), f"{folder}/quarantine", mode="append")
     routed = log.where(known).withColumn(EVENT_DATE, F.to_date("event_time"))
