@@ -11,8 +11,10 @@ import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from kerbside.operators import reports as R
 from kerbside.operators import slots as SL
@@ -37,7 +39,6 @@ def _split(root: str, table: str, key: str, folder: str) -> str:
 
 
 def _land(src: str, second, repeats) -> None:
-    import pyarrow as pa
     pq.write_table(pa.concat_tables([second, repeats]), os.path.join(src, "part-2.parquet"))
 
 
@@ -45,8 +46,9 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_slot_state_stream_restart(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_slot_state_stream_restart(spark, scale):
+    root = data_dir(scale)
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src, second, repeats = _split(root, "slot_events", "seq", work)
     t = TableSet(spark, root)
@@ -58,8 +60,9 @@ def test_slot_state_stream_restart(spark):
     assert _rows(got) == _rows(SL.slot_state(t.parking_slots, t.slot_events))
 
 
-def test_daily_totals_stream_restart(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_daily_totals_stream_restart(spark, scale):
+    root = data_dir(scale)
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     rsrc, rsecond, rrep = _split(root, "parking_records", "record_id", work)
     psrc, psecond, prep = _split(root, "payments", "payment_id", work)
@@ -90,8 +93,9 @@ def _admission_model(root: str) -> dict[int, bool]:
     return out
 
 
-def test_admission_stream_restart_matches_sequential_model(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_admission_stream_restart_matches_sequential_model(spark, scale):
+    root = data_dir(scale)
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src, second, repeats = _split(root, "api_requests", "seq", work)
     t = TableSet(spark, root)
