@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.common import stored
+from kerbside.functions.ranking import materialize
 
 
 def _contract(edges: DataFrame) -> DataFrame:
@@ -24,20 +24,20 @@ def _contract(edges: DataFrame) -> DataFrame:
     return small.union(least.select("a", F.col("least").alias("b"))).distinct()
 
 
-def components(edges: DataFrame, label: str = "components") -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(a, b)``; a component is named by its smallest node.
 
     Direction and repetition of edges do not matter; an edge from a node to
     itself or with a null end is no edge. No edges give no rows. Every round
-    is written to the shared folder, so a lost executor costs one round.
+    is checkpointed in the shared folder, so a lost executor costs one round.
     """
-    now = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), label)
+    now = materialize(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     mark = None
     while True:
         found = now.agg(F.count("*"), F.sum(F.hash("a", "b").cast("decimal(38,0)"))).first()
         if found[0] == 0 or tuple(found) == mark:
             break
         mark = tuple(found)
-        now = stored(_contract(now), label)
+        now = materialize(_contract(now))
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

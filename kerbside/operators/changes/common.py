@@ -9,7 +9,9 @@ and the current tables, and returns a ``BatchResult``:
   the first failing check;
 - ``appended`` / ``updated`` / ``removed``: per table, the new rows, the new
   versions of changed rows, and the keys of deleted rows;
-- ``events``: emitted ``slot_events`` and ``paid_events`` rows.
+- ``events``: emitted ``slot_events`` and ``paid_events`` rows;
+- ``set_aside``: per table, rows with an amount too large for its column. Their
+  requests stay accepted, but the rows are in neither ``appended`` nor ``updated``.
 
 Order-dependent rules ("no earlier accepted request ...") are resolved with
 aggregates wherever acceptance depends only on the first valid request per
@@ -24,6 +26,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kerbside.functions.ranking import rank_by_key
 from kerbside.functions.text import canonical, norm
@@ -39,6 +42,7 @@ class BatchResult:
     updated: dict[str, DataFrame] = field(default_factory=dict)
     removed: dict[str, DataFrame] = field(default_factory=dict)
     events: dict[str, DataFrame] = field(default_factory=dict)
+    set_aside: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def of_kind(requests: DataFrame, *kinds: str) -> DataFrame:
@@ -100,9 +104,25 @@ def rejects_of(outcomes: DataFrame) -> DataFrame:
             .select("seq", F.col("reject_reason").alias("reason")))
 
 
+def _fits(table: str) -> Column:
+    """Every decimal of the row fits the declared column of ``table``."""
+    fits = F.lit(True)
+    for f in SCHEMAS[table].fields:
+        if isinstance(f.dataType, T.DecimalType):
+            fits &= F.col(f.name).isNull() | F.col(f.name).try_cast(f.dataType).isNotNull()
+    return fits
+
+
 def table_rows(df: DataFrame, table: str) -> DataFrame:
-    """Project and cast ``df`` to the declared columns of ``table``."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields])
+    """``df`` with the declared columns of ``table``, without rows whose amounts do not fit."""
+    return df.where(_fits(table)).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields])
+
+
+def unfit_rows(df: DataFrame, table: str) -> DataFrame:
+    """The rows that ``table_rows`` leaves out, as computed, with a reason."""
+    return df.where(~_fits(table)).select(
+        *[F.col(f.name) if isinstance(f.dataType, T.DecimalType) else F.col(f.name).cast(f.dataType).alias(f.name)
+          for f in SCHEMAS[table].fields], F.lit("amount too large for its column").alias("reason"))
 
 
 def slot_event_rows(df: DataFrame, kind: str, record_col: str | None = None,
@@ -119,7 +139,7 @@ def slot_event_rows(df: DataFrame, kind: str, record_col: str | None = None,
 
 def paid_event_rows(df: DataFrame) -> DataFrame:
     """Events announcing that a payment became Paid."""
-    return df.select(F.col("payment_id").cast("long"), F.col("amount").cast("decimal(8,2)"),
+    return df.select(F.col("payment_id").cast("long"), F.col("amount").cast("decimal(18,2)"),
                      F.col("payment_time").cast("timestamp_ntz"))
 
 

@@ -9,7 +9,7 @@ found with a grouped minimum.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.text import empty_to_null, is_empty, key_norm, norm
@@ -30,13 +30,19 @@ def _claim_keys(r: DataFrame, key_col: str, stored: DataFrame, stored_col: str)
         "is_first", F.coalesce("is_first", F.lit(False)))
 
 
+def password_hash(column: str) -> Column:
+    """Unsalted upper-case SHA-256 of a password, null for a missing or empty one; nothing else of it is ever written."""
+    return F.when(~is_empty(column), F.upper(F.sha2(F.col(column), 256)))
+
+
 def register_users(requests: DataFrame, users: DataFrame) -> BatchResult:
     """Create accounts; the password is stored as an unsalted upper-case SHA-256 hex."""
-    r = materialize(of_kind(requests, "register_user").select("seq", "event_time", "name", "email", "password", "role"))
+    r = materialize(of_kind(requests, "register_user").select("seq", "event_time", "name", "email", "role",
+                                                           password_hash("password").alias("password_hash")))
     role = F.when(is_empty("role"), F.lit("user")).otherwise(norm("role"))
     r = r.withColumn("new_role", role).withColumn("email_key", key_norm("email"))
     static = first_failure([
-        (is_empty("name") | is_empty("email") | is_empty("password"), "missing field"),
+        (is_empty("name") | is_empty("email") | F.col("password_hash").isNull(), "missing field"),
         (F.char_length("name") > 50, "name too long"),
         (F.char_length("email") > 100, "email too long"),
         (~F.col("new_role").isin(list(ROLES)), "invalid role"),
@@ -46,8 +52,7 @@ def register_users(requests: DataFrame, users: DataFrame) -> BatchResult:
                      F.when(~F.col("is_first"), F.lit("email already registered")))
     r = materialize(r.withColumn("why", why))
     acc = materialize(with_new_ids(r.where(F.col("why").isNull()), users, "user_id", "user_id"))
-    out = r.select("seq", "why").join(acc.select("seq", "user_id", "name", "email", "new_role", "event_time",
-                                                 "password"), "seq", "left")
+    out = r.select("seq", "why").join(acc.select("seq", "user_id", "name", "email", "new_role", "event_time"), "seq", "left")
     ok = F.col("why").isNull()
     outcomes = out.select("seq", *outcome_columns(F.col("why"), ok),
                           only_if(ok, F.col("user_id"), "user_id"),
@@ -56,7 +61,7 @@ def register_users(requests: DataFrame, users: DataFrame) -> BatchResult:
                           only_if(ok, F.col("new_role"), "role"),
                           only_if(ok, F.col("event_time"), "created_at"))
     new_users = acc.select("user_id", "name", "email",
-                           F.upper(F.sha2(F.col("password"), 256)).alias("password_hash"),
+                           "password_hash",
                            F.col("new_role").alias("role"), F.col("event_time").alias("created_at"))
     return BatchResult(outcomes=outcomes, rejects=rejects_of(outcomes),
                        appended={"users": table_rows(new_users, "users")})

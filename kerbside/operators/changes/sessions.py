@@ -21,7 +21,7 @@ from kerbside.functions.ranking import rank_by_key
 from kerbside.functions.ranking import materialize
 from kerbside.operators.changes.common import (
     BatchResult, exists_flag, first_failure, first_per_key, method_or_default, of_kind,
-    only_if, only_keys, outcome_columns, rejects_of, slot_event_rows, slot_updates, table_rows, with_new_ids)
+    only_if, only_keys, outcome_columns, rejects_of, slot_event_rows, slot_updates, table_rows, unfit_rows, with_new_ids)
 from kerbside.operators.common import is_status
 from kerbside.operators.pricing import pick_band, vehicle_tariffs
 
@@ -165,7 +165,8 @@ def check_out(requests: DataFrame, sessions: DataFrame, vehicles: DataFrame, rat
         outcomes=outcomes, rejects=rejects_of(outcomes),
         appended={"payments": table_rows(new_payments, "payments")},
         updated={"parking_records": table_rows(closed, "parking_records")},
-        events={"slot_events": slot_event_rows(acc, "exit", record_col="record_id")})
+        events={"slot_events": slot_event_rows(acc, "exit", record_col="record_id")},
+        set_aside={"payments": unfit_rows(new_payments, "payments"), "parking_records": unfit_rows(closed, "parking_records")})
     if slots is not None:
         result.updated["parking_slots"] = slot_updates(slots, acc, "Available", False)
     return result

@@ -7,6 +7,7 @@ requests, and writes into a new folder under the shared folder:
 - ``rejects``: ``(seq, reason)`` of refused requests;
 - ``appended/<table>``, ``updated/<table>``, ``removed/<table>``: the new
   rows, the new versions of changed rows and the keys of deleted rows;
+- ``set_aside/<table>``: rows with amounts too large to store, with a reason;
 - ``events/slot_events`` and ``events/paid_events``: emitted events.
 
 The stored tables are never overwritten; ``request_log_apply`` shows how the
@@ -30,7 +31,8 @@ def write_batch(spark: SparkSession, result: CH.BatchResult, label: str,
     outcomes = write_table(result.outcomes, f"{folder}/outcomes")
     write_table(result.rejects, f"{folder}/rejects")
     for part, frames in (("appended", result.appended), ("updated", result.updated),
-                         ("removed", result.removed), ("events", result.events)):
+                         ("removed", result.removed), ("events", result.events),
+                         ("set_aside", result.set_aside)):
         for name, df in frames.items():
             write_table(df, f"{folder}/{part}/{name}")
     return outcomes
