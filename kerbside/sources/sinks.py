@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbside.sources.schemas import EVENT_DATE_COLUMN
-
-EVENT_DATE = "event_date"
+from kerbside.sources.schemas import EVENT_DATE_COLUMN, SCHEMAS
+from kerbside.sources.tables import EVENT_DATE, read_table, table_path
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None,
@@ -46,12 +45,16 @@ def with_event_date(table: str, df: DataFrame) -> DataFrame:
 
 
 def write_snapshot_table(table: str, df: DataFrame, folder: str) -> DataFrame:
-    """Write one table of a snapshot; facts are partitioned by event date."""
-    path = f"{folder.rstrip('/')}/{table}"
-    if table in EVENT_DATE_COLUMN:
-        write_table(with_event_date(table, df), path, EVENT_DATE)
-        return df.sparkSession.read.parquet(path).select(*df.columns)
-    return write_table(df, path)
+    """Write one table of a snapshot with its declared types; facts are partitioned by event date.
+
+    ``read_table`` reads the result like a landed table, an empty one included.
+    """
+    path = table_path(folder, table)
+    df = df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[table].fields])
+    if table not in EVENT_DATE_COLUMN:
+        return write_table(df, path)
+    write_table(with_event_date(table, df), path, EVENT_DATE)
+    return read_table(df.sparkSession, folder, table, verify=False)
 
 
 def export_json(df: DataFrame, path: str) -> DataFrame:

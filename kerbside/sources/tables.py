@@ -9,6 +9,7 @@ tables whose redelivered rows are full copies.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +17,10 @@ from pyspark.sql import types as T
 from kerbside.sources.schemas import SCHEMAS, key_column
 
 
+# Date folders of fact tables in a snapshot.
+EVENT_DATE = "event_date"
+
+
 class SchemaMismatch(ValueError):
     """A landed file does not carry the declared schema."""
 
@@ -50,8 +55,15 @@ def read_table(spark: SparkSession, root: str, name: str,
     declared = SCHEMAS[name]
     path = table_path(root, name) if fmt == "parquet" else f"{root.rstrip('/')}/{name}"
     if verify:
-        check_schema(spark.read.format(fmt).load(path).schema, declared, name)
-    return spark.read.format(fmt).schema(declared).load(path)
+        try:
+            found = spark.read.format(fmt).load(path).schema
+        except AnalysisException as e:
+            # A table without rows that is partitioned by date has no file to check.
+            if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+        else:
+            check_schema(T.StructType([f for f in found.fields if f.name != EVENT_DATE]), declared, name)
+    return spark.read.format(fmt).schema(declared).load(path).select(*declared.fieldNames())
 
 
 class TableSet:
