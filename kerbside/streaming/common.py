@@ -53,15 +53,16 @@ def read_parts(spark: SparkSession, out_dir: str, part: str, schema) -> DataFram
     """All written micro-batches of ``part``, with their ``batch_id``."""
     path = f"{out_dir.rstrip('/')}/{part}"
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
-    if not has_parts(out_dir, part):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).option("basePath", path).parquet(path)
 
 
-def has_parts(out_dir: str, part: str) -> bool:
-    local = f"{out_dir.rstrip('/')}/{part}"
-    local = local[len("file:"):] if local.startswith("file:") else local
-    return "://" in local or os.path.isdir(local)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Ask the path's own file system, which may be shared storage."""
+    jvm = spark.sparkContext._jvm
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -27,7 +27,7 @@ from kerbside.functions.ranking import materialize
 from kerbside.operators.analytics import upsert_analytics
 from kerbside.operators.common import is_status
 from kerbside.sources.sinks import write_table
-from kerbside.streaming.common import (has_parts, latest_per_key, read_parts, read_stream, run_to_end,
+from kerbside.streaming.common import (latest_per_key, read_parts, read_stream, run_to_end,
                                        write_batch_part)
 
 FACTS = T.StructType([T.StructField("kind", T.StringType()), T.StructField("id", T.LongType()),
@@ -83,8 +83,6 @@ def start_daily_totals(spark: SparkSession, records_source: str, payments_source
 
 def daily_totals_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current totals per date, from the latest micro-batch that touched each date."""
-    if not has_parts(out_dir, "totals"):
-        return spark.createDataFrame([], TOTALS)
     parts = read_parts(spark, out_dir, "totals", TOTALS)
     return latest_per_key(parts, ["report_date"], ["total_vehicles", "total_revenue"])
 
