@@ -99,8 +99,13 @@ def rate_card(rates: DataFrame) -> DataFrame:
 def recent_entries(sessions: DataFrame, vehicles: DataFrame, slots: DataFrame,
                    k: int = 5, user_id: int | None = None) -> DataFrame:
     """The k newest sessions (ties: higher record id) with plate and slot number."""
-    h = session_history(sessions, vehicles, slots, user_id)
-    return (h.orderBy(F.desc("entry_time"), F.desc("record_id")).limit(k)
+    newest = [F.desc("entry_time"), F.desc("record_id")]
+    if user_id is not None:
+        own = vehicles.where(F.col("user_id") == F.lit(user_id).cast("long")).select("vehicle_id")
+        sessions = sessions.join(own, "vehicle_id", "left_semi")
+    # Only the k sessions that are returned meet the vehicles and slots.
+    h = session_history(sessions.orderBy(*newest).limit(k), vehicles, slots)
+    return (h.orderBy(*newest)
             .select("record_id", "plate_number", "slot_number", "entry_time", "fee"))
 
 

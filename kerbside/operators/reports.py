@@ -243,18 +243,17 @@ def frequent_vehicles_top_k(sessions: DataFrame, vehicles: DataFrame, k: int = 1
                     (F.col("sessions") / F.col("__total")).alias("share")))
 
 
-def approx_distinct_vehicles_per_day(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact entries and a HyperLogLog++ estimate of distinct vehicles per day.
+def approx_distinct_vehicles_per_day(sessions: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Exact entries and a HyperLogLog estimate of distinct vehicles per day.
 
     ``sessions`` must be distinct, so one aggregation per day serves both
-    figures (one sketch per day, not one per session). With a relative
-    standard deviation of 1% the estimate stays within 5% of the exact
-    count with a wide margin; small days are counted exactly by the sketch's
-    sparse form.
+    figures (one sketch per day, not one per session). With 2**14 registers the
+    relative standard deviation is under 1% on busy days, and days with few
+    vehicles are listed rather than estimated inside the sketch.
     """
     return (sessions.groupBy(F.to_date("entry_time").alias("report_date"))
             .agg(F.count(F.lit(1)).alias("exact_entries"),
-                 F.approx_count_distinct("vehicle_id", rsd).cast("double").alias("approx_vehicles")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("vehicle_id", sketch_bits)).cast("double").alias("approx_vehicles")))
 
 
 def approx_stay_quantiles_by_type(sessions: DataFrame, vehicles: DataFrame,

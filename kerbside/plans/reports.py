@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import ledgers as L
@@ -45,10 +48,10 @@ def last_entry_per_vehicle(spark: SparkSession, root: str) -> DataFrame:
     return R.last_entry_per_vehicle(t.parking_records, t.vehicles)
 
 
-def daily_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Per day: entries and Paid revenue by payment date, zero where none."""
+def daily_totals(spark: SparkSession, root: str, dates: Iterable[dt.date] | None = None) -> DataFrame:
+    """Per day, or for each of ``dates``: entries and Paid revenue by payment date, zero where none."""
     t = TableSet(spark, root)
-    return R.daily_totals(t.records, t.paid_payments)
+    return R.daily_totals(t.records, t.paid_payments, dates)
 
 
 def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -61,8 +64,7 @@ def payment_summary(spark: SparkSession, root: str, user_id: int | None = None)
     """Paid and Pending totals and counts, and method counts, over the payment ledger."""
     t = TableSet(spark, root)
     if user_id is None:
-        ledger = L.payment_ledger(t.payments_distinct, t.records, t.reservations,
-                                  t.vehicles, t.users)
+        ledger = t.payments_distinct
     else:
         ledger = L.payments_for_user(t.payments_distinct, t.records, t.reservations,
                                      t.vehicles, t.users, user_id)
@@ -73,7 +75,7 @@ def fine_summary(spark: SparkSession, root: str, user_id: int | None = None) ->
     """Unpaid and Paid totals and counts over the fine ledger."""
     t = TableSet(spark, root)
     if user_id is None:
-        ledger = L.fine_ledger(t.fines, t.records, t.vehicles, t.users)
+        ledger = t.fines
     else:
         ledger = L.fines_for_user(t.fines, t.records, t.vehicles, t.users, user_id)
     return R.fine_summary(ledger)
