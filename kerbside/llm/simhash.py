@@ -26,8 +26,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.graph import components
 from kerbside.llm.common import stored
-from kerbside.llm.components import components
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -115,7 +115,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     """
     prints = stored(documents.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")), "simhash")
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    groups = components(close_fingerprints(nodes.select("fingerprint")), "simhash-components")
+    groups = components(close_fingerprints(nodes.select("fingerprint")))
     named = nodes.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
     named = stored(named, "simhash-names")
