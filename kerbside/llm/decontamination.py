@@ -31,11 +31,12 @@ def word_hashes(text: Column) -> Column:
 
 
 def _seeds(texts: DataFrame) -> DataFrame:
-    """``texts(words, ...)`` with a row per place and mask: ``place`` and ``seed``."""
-    carried = texts.columns
-    places = texts.select(*carried, F.posexplode("words").alias("place", "word")).where(
-        F.col("place") <= F.size("words") - SPAN)
-    seeds = [F.xxhash64(F.lit(k), *[F.get("words", F.col("place") + i) for i in mask]) for k, mask in enumerate(MASKS)]
+    """A row per place and mask of ``texts(words, ...)``: the other columns with ``place`` and ``seed``."""
+    carried = [c for c in texts.columns if c != "words"]
+    # Each row takes along the words of its own span only, so that long texts stay small.
+    spans = F.transform(F.sequence(F.lit(1), F.size("words") - SPAN + 1), lambda i: F.slice("words", i, SPAN))
+    places = texts.where(F.size("words") >= SPAN).select(*carried, F.posexplode(spans).alias("place", "span"))
+    seeds = [F.xxhash64(F.lit(k), *[F.get("span", F.lit(i)) for i in mask]) for k, mask in enumerate(MASKS)]
     return places.select(*carried, "place", F.explode(F.array(*seeds)).alias("seed"))
 
 
@@ -51,21 +52,23 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words"))
     items = items.where(F.size("words") >= SPAN).groupBy("words").agg(F.min("item_id").alias("item_id"))
-    seeds = _seeds(items).select("seed", "item_id", F.col("place").alias("item_place"), F.col("words").alias("item"))
+    seeds = _seeds(items).select("seed", "item_id", F.col("place").alias("item_place"))
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
 
-    texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), word_hashes(F.col("text")).alias("words"))
-    hits = _seeds(texts).join(seeds, "seed").select(
-        "doc_id", "text_hash", "item_id", "item",
-        # The document's words beside the item's; places before its start or after its end hold null.
-        F.transform("item", lambda _, i: F.get("words", F.col("place") - F.col("item_place") + i)).alias("beside"))
-    agree = F.zip_with("item", "beside", lambda a, b: F.when(a == b, 1).otherwise(0))
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    hits = (_seeds(texts.select("text_hash", word_hashes(F.col("text")).alias("words"))).join(seeds, "seed")
+            .select("text_hash", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
+    hits = hits.join(items.withColumnRenamed("words", "item"), "item_id")
+    # The item's words and the document's from where both have begun, side by side.
+    item = F.slice("item", F.greatest(-F.col("shift"), F.lit(0)) + 1, F.size("item"))
+    beside = F.slice(word_hashes(F.col("text")), F.greatest(F.col("shift"), F.lit(0)) + 1, F.size("item"))
+    agree = F.zip_with(item, beside, lambda a, b: F.when(a == b, 1).otherwise(0))
     run = F.least(F.size("item"), F.lit(RUN_WORDS))
     runs = F.transform(F.sequence(F.lit(1), F.size("agree") - F.col("run") + 1),
                        lambda i: F.aggregate(F.slice("agree", i, F.col("run")), F.lit(0), lambda a, b: a + b))
-    return (hits.select("doc_id", "text_hash", "item_id", agree.alias("agree"), run.alias("run"))
-            .select("doc_id", "text_hash", "item_id", "run", F.array_max(runs).alias("words"))
+    return (texts.join(hits, "text_hash").select("doc_id", "text_hash", "item_id", agree.alias("agree"), run.alias("run"))
+            .where(F.size("agree") >= F.col("run")).select("doc_id", "text_hash", "item_id", "run", F.array_max(runs).alias("words"))
             .where(F.col("words") >= AGREEMENT * F.col("run"))
             .groupBy("doc_id", "text_hash", "item_id").agg(F.max("words").alias("agreeing_words"))
             .select("doc_id", "item_id", "agreeing_words", "text_hash"))
