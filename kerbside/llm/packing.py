@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -27,7 +27,12 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 # Words whose ids each worker remembers.
 REMEMBERED_WORDS = 1_000_000
 
-_PLAIN = re.compile(r"[A-Za-z]+")
+# Latin letters, then marks that the tokenizer always splits from letters and never from each other.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]*)([.,;:!?]*)")
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordIds(dict):
@@ -44,26 +49,37 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_buffer(vocabulary)
         self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.parts: dict[str, list[int]] = {}
+        self.parts: dict[str, bytes] = {"": b""}
+        self.letters: dict[str, str] = {}
+
+    def _letter(self, letter: str) -> str:
+        """A letter as the model's vocabulary spells it."""
+        if letter not in self.letters:
+            split = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(letter))
+            self.letters[letter] = "".join(part for part, _ in split)
+        return self.letters[letter]
 
-    def _part(self, part: str) -> list[int]:
+    def _part(self, part: str) -> bytes:
         if part not in self.parts:
-            self.parts[part] = [t.id for t in self.model.tokenize(part)]
+            self.parts[part] = _packed([t.id for t in self.model.tokenize(part)])
         return self.parts[part]
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) + len(self.parts) > REMEMBERED_WORDS:
             self.clear()
-            self.parts.clear()
-        if _PLAIN.fullmatch(piece):
-            ids = self._part(piece.lower())
+            self.parts = {"": b""}
+        plain = _PLAIN.fullmatch(piece)
+        if plain:
+            letters, marks = plain.groups()
+            letters = letters.lower() if letters.isascii() else "".join(map(self._letter, letters))
+            ids = self._part(letters) + self._part(marks)
         elif any(s in piece for s in self.special):
-            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+            ids = _packed(self.tokenizer.encode(piece, add_special_tokens=False).ids)
         else:
             split = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(piece))
-            ids = [i for part, _ in split for i in self._part(part)]
-        self[piece] = np.array(ids, "<u4").tobytes()
-        return self[piece]
+            ids = b"".join([self._part(part) for part, _ in split])
+        self[piece] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         return b"".join([self[piece] for piece in text.replace("\n", " ").split(" ")])
@@ -76,7 +92,7 @@ def tokenised(documents: DataFrame, vocabulary_path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, before = WordIds(vocabulary), TaskContext.get().partitionId(), 0
-        end = np.array([END_OF_TEXT], "<u4").tobytes()
+        end = _packed([END_OF_TEXT])
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 rows = batch.slice(at, 1000)
