@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.llm.common import stored
+
 # Suffixes of two labels under which registrars sell names; any other suffix is the last label.
 TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp", "or.jp",
                       "co.kr", "co.in", "com.br", "com.cn", "com.mx", "com.tr", "co.za")
@@ -56,8 +58,9 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     outcomes gets its domain's share. No outcomes at all give a share of one half.
     """
     suffix, domain = suffix_and_domain(F.col("host"))
-    hosts = (outcomes.groupBy("host").agg(F.count("bad").alias("host_n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("host_k"))
-             .select("*", suffix.alias("suffix"), domain.alias("domain")))
+    hosts = outcomes.groupBy("host").agg(F.count("bad").alias("host_n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("host_k"))
+    # Every level and its prior are worked out from these counts; the pages are read once.
+    hosts = stored(hosts.select("*", suffix.alias("suffix"), domain.alias("domain")), "host-outcomes")
     domains = hosts.groupBy("domain").agg(F.first("suffix").alias("suffix"), F.sum("host_n").alias("domain_n"), F.sum("host_k").alias("domain_k"))
     suffixes = domains.groupBy("suffix").agg(F.sum("domain_n").alias("suffix_n"), F.sum("domain_k").alias("suffix_k"))
     total = suffixes.agg(F.sum("suffix_n"), F.sum("suffix_k")).first()
