@@ -58,3 +58,19 @@ def is_one_of(c: Column | str, values: Iterable[str]) -> Column:
 def contains_literal(haystack: Column | str, needle: str) -> Column:
     """Plain substring test, with no wildcard characters."""
     return F.instr(_col(haystack), F.lit(needle)) > 0
+
+
+# Marks a password that was hashed before its request was stored.
+SEALED = "sha256:"
+
+
+def password_hash(c: Column | str) -> Column:
+    """Unsalted upper-case SHA-256 of a plain or sealed password, null for a missing or empty one."""
+    c = _col(c)
+    sealed = c.rlike(f"^{SEALED}[0-9A-F]{{64}}$")
+    return F.when(~is_empty(c), F.when(sealed, F.substring(c, len(SEALED) + 1, 64)).otherwise(F.upper(F.sha2(c, 256))))
+
+
+def sealed_password(c: Column | str) -> Column:
+    """The form in which a password may be written to storage: its hash behind a mark."""
+    return F.concat(F.lit(SEALED), password_hash(c))

@@ -9,10 +9,10 @@ found with a grouped minimum.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.text import empty_to_null, is_empty, key_norm, norm
+from kerbside.functions.text import empty_to_null, is_empty, key_norm, norm, password_hash
 from kerbside.functions.ranking import materialize
 from kerbside.operators.changes.common import (
     BatchResult, exists_flag, first_failure, first_per_key, of_kind, only_if, outcome_columns,
@@ -30,11 +30,6 @@ def _claim_keys(r: DataFrame, key_col: str, stored: DataFrame, stored_col: str)
         "is_first", F.coalesce("is_first", F.lit(False)))
 
 
-def password_hash(column: str) -> Column:
-    """Unsalted upper-case SHA-256 of a password, null for a missing or empty one; nothing else of it is ever written."""
-    return F.when(~is_empty(column), F.upper(F.sha2(F.col(column), 256)))
-
-
 def register_users(requests: DataFrame, users: DataFrame) -> BatchResult:
     """Create accounts; the password is stored as an unsalted upper-case SHA-256 hex."""
     r = materialize(of_kind(requests, "register_user").select("seq", "event_time", "name", "email", "role",

@@ -9,18 +9,23 @@ constraint, and writes a dated snapshot; facts are partitioned by event date.
 ``seq``), sets aside rows of unknown kind or without an event time, writes
 each kind's requests to its own folder partitioned by event date, and records
 the last processed ``seq`` so that a rerun into the same folder resumes after
-it.
+it. Neither writes a password in clear text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime as dt
+import uuid
+from functools import reduce
+
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kerbside.functions.scan import running_max_by_seq
 from kerbside.functions.ranking import materialize
-from kerbside.functions.text import canonical, norm
+from kerbside.functions.text import canonical, norm, sealed_password
 from kerbside.sources import schemas as S
 from kerbside.sources.sinks import EVENT_DATE, write_snapshot_table, write_table
 from kerbside.sources.tables import read_table
@@ -49,14 +54,16 @@ def intake_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows read and rows left after dropping full repeats."""
     parts = []
     for name, df in tables.items():
-        total = df.agg(F.count(F.lit(1)).alias("rows_read"))
-        distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        parts.append(total.withColumn("__k", F.lit(1)).join(distinct.withColumn("__k", F.lit(1)), "__k")
+        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+        parts.append(copies.agg(F.coalesce(F.sum("__copies"), F.lit(0)).cast("long").alias("rows_read"),
+                                F.count(F.lit(1)).alias("distinct_rows"))
                      .select(F.lit(name).alias("table_name"), "rows_read", "distinct_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
+
+
+def without_plain_passwords(df: DataFrame) -> DataFrame:
+    """``df`` with any ``password`` column hashed, so that it can be written."""
+    return df.withColumn("password", sealed_password("password")) if "password" in df.columns else df
 
 
 def snapshot_intake(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
@@ -64,15 +71,16 @@ def snapshot_intake(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
 
     Column constraints are per-row tests, so each table is tagged with its
     failed checks in the pass that writes it: clean rows go to
-    ``tables/<table>``, failing rows with their reasons to
-    ``quarantine/rows``. Duplicate keys and orphaned references are findings
+    ``tables/<table>``, failing rows as they are to
+    ``quarantine/tables/<table>``, and their ids and reasons, for all tables
+    alike, to ``quarantine/rows``. Duplicate keys and orphaned references are findings
     about several rows or tables; they are listed under ``quarantine/keys``
     and ``quarantine/orphans`` and the rows stay in the snapshot.
     """
     from kerbside.operators import quality as Q
     folder = out_dir.rstrip("/")
     raw = {name: read_table(spark, root, name, verify=True) for name in S.TABLES}
-    clean = {name: normalise_enums(name, df).distinct() for name, df in raw.items()}
+    clean = {name: without_plain_passwords(normalise_enums(name, df)).distinct() for name, df in raw.items()}
     for name, df in clean.items():
         checks = Q.failed_checks_column(name)
         if checks is None:
@@ -80,58 +88,78 @@ def snapshot_intake(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
             continue
         tagged = materialize(df.withColumn("__failed", checks))
         write_snapshot_table(name, tagged.where(F.size("__failed") == 0).drop("__failed"), f"{folder}/tables")
-        bad = tagged.where(F.size("__failed") > 0).select(
+        failed = tagged.where(F.size("__failed") > 0)
+        write_table(failed.withColumnRenamed("__failed", "reasons"), f"{folder}/quarantine/tables/{name}")
+        bad = failed.select(
             F.lit(name).alias("table_name"), F.col(S.key_column(name)).alias("row_id"),
             F.explode("__failed").alias("reason"))
         write_table(bad, f"{folder}/quarantine/rows", mode="append")
-    checked = {n: clean[n] for n in Q.CHECKED_TABLES}
+    checked = {n: raw[n] for n in Q.CHECKED_TABLES}
     write_table(Q.duplicate_key_violations(checked), f"{folder}/quarantine/keys")
     write_table(Q.orphan_references(checked), f"{folder}/quarantine/orphans")
     return intake_counts(raw)
 
 
-def out_of_order(log: DataFrame) -> Column:
-    return F.col("event_time") < F.col("__prev_max")
-
-
 def request_log_intake(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Route the request log by kind; return per kind and channel statistics."""
-    folder = out_dir.rstrip("/")
-    progress = _read_progress(spark, folder)
-    log = read_table(spark, root, "api_requests", verify=True).dropDuplicates(["seq"])
-    if progress is not None:
-        log = log.where(F.col("seq") > F.lit(progress))
+    """Route the requests after the last processed one by kind; return statistics per kind and channel.
+
+    Every run writes into folders of its own, which count only once its
+    progress is recorded, the last thing it does. A run that stopped before
+    that is thus repeated without duplicates; ``routed_requests`` reads what counts.
+    """
+    folder, run = out_dir.rstrip("/"), f"run={uuid.uuid4().hex}"
+    done = _progress(spark, folder)
+    last_seq, latest = done.agg(F.max("last_seq"), F.max("latest_time")).first() if done else (None, None)
+    log = read_table(spark, root, "api_requests", verify=True)
+    if last_seq is not None:
+        log = log.where(F.col("seq") > last_seq)
+    log = without_plain_passwords(log.dropDuplicates(["seq"]))
     log = materialize(log.withColumn("kind", norm("kind")).withColumn("channel", norm("channel")))
     known = F.col("kind").isin(list(S.REQUEST_KINDS)) & F.col("event_time").isNotNull()
-    write_table(log.where(~known), f"{folder}/quarantine", mode="append")
+    write_table(log.where(~known), f"{folder}/quarantine/{run}")
     routed = log.where(known).withColumn(EVENT_DATE, F.to_date("event_time"))
     (routed.hint("rebalance", "kind", EVENT_DATE)
-     .write.mode("append").partitionBy("kind", EVENT_DATE).parquet(f"{folder}/requests"))
+     .write.partitionBy("kind", EVENT_DATE).parquet(f"{folder}/requests/{run}"))
     ordered = running_max_by_seq(log.select("seq", "event_time", "kind", "channel"), "seq", "event_time",
                                  "__prev_max")
+    before = F.greatest("__prev_max", F.lit(latest).cast("timestamp_ntz"))
     stats = (ordered.where(known)
              .groupBy("kind", "channel")
              .agg(F.count_distinct("seq").alias("requests"), F.min("seq").alias("first_seq"),
                   F.max("seq").alias("last_seq"), F.min("event_time").alias("earliest_time"),
                   F.max("event_time").alias("latest_time"),
-                  F.count_if(out_of_order(ordered)).alias("out_of_order")))
-    stats = write_table(stats, f"{folder}/stats/run={0 if progress is None else progress}")
-    last = log.agg(F.max("seq")).first()[0]
-    if last is not None:
-        _write_progress(spark, folder, last)
+                  F.count_if(F.col("event_time") < before).alias("out_of_order")))
+    stats = write_table(stats, f"{folder}/stats/{run}")
+    last = log.agg(F.max("seq"), F.max("event_time")).first()
+    if last[0] is not None:
+        _record_progress(spark, folder, run, *last)
     return stats
 
 
-def _read_progress(spark: SparkSession, folder: str) -> int | None:
-    """The last processed ``seq`` recorded in ``folder``, if any."""
+def routed_requests(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All requests that finished runs of ``request_log_intake`` routed, each once."""
+    folder = out_dir.rstrip("/")
+    done = _progress(spark, folder)
+    schema = T.StructType([*S.SCHEMAS["api_requests"].fields, T.StructField(EVENT_DATE, T.DateType())])
+    runs = [r["run"] for r in done.select("run").collect()] if done else []
+    if not runs:
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).option("basePath", f"{folder}/requests")
+            .parquet(*[f"{folder}/requests/{run}" for run in runs]).select(*schema.fieldNames()))
+
+
+_PROGRESS = "run string, last_seq long, latest_time timestamp_ntz"
+
+
+def _progress(spark: SparkSession, folder: str) -> DataFrame | None:
+    """One row per finished run, or None before the first."""
     try:
-        row = spark.read.schema("last_seq long").json(f"{folder}/_progress").agg(F.max("last_seq")).first()
-    except AnalysisException:
+        return spark.read.schema(_PROGRESS).parquet(f"{folder}/_progress")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return None if row is None else row[0]
 
 
-def _write_progress(spark: SparkSession, folder: str, last_seq: int) -> None:
-    """Record the last processed ``seq``; each run adds a file and readers take the maximum."""
-    (spark.createDataFrame([(int(last_seq),)], "last_seq long").coalesce(1)
-     .write.mode("append").json(f"{folder}/_progress"))
+def _record_progress(spark: SparkSession, folder: str, run: str, last_seq: int, latest_time: dt.datetime) -> None:
+    spark.createDataFrame([(run, last_seq, latest_time)], _PROGRESS).coalesce(1).write.mode("append").parquet(f"{folder}/_progress")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
+import hashlib
 import json
 import os
 import tempfile
@@ -11,7 +13,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from kerbside.functions.text import password_hash
 from kerbside.plans import intake, ledgers
+from kerbside.sources import intake as sources_intake
+from kerbside.sources.intake import routed_requests
+from kerbside.sources.schemas import SCHEMAS
 from kerbside.sources.tables import SchemaMismatch, read_table
 from support import data_dir
 
@@ -30,15 +36,42 @@ def test_request_log_intake_resumes_after_last_seq(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     first = intake.request_log_intake(spark, root, out)
     total = sum(r["requests"] for r in first.collect())
-    routed = spark.read.parquet(os.path.join(out, "requests")).count()
-    assert total == routed > 0
+    assert total == routed_requests(spark, out).count() > 0
     second = intake.request_log_intake(spark, root, out)
     assert second.count() == 0
-    assert spark.read.parquet(os.path.join(out, "requests")).count() == routed
-    kinds = {os.path.basename(p) for p in glob.glob(os.path.join(out, "requests", "kind=*"))}
+    assert routed_requests(spark, out).count() == total
+    kinds = {os.path.basename(p) for p in glob.glob(os.path.join(out, "requests", "run=*", "kind=*"))}
     assert "kind=entry" in kinds and "kind=book" in kinds
 
 
+def test_stopped_intake_is_repeated_without_duplicates_or_plain_passwords(spark, monkeypatch):
+    root, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+
+    def land(*rows):
+        # Made-up requests: seq, hour, password.
+        at = lambda hour: dt.datetime(2025, 3, 3, hour)
+        names = SCHEMAS["api_requests"].fieldNames()
+        given = [dict(seq=s, event_time=at(h), kind="register_user", channel="online", name="N", email=f"{s}@example.test",
+                      password=p) for s, h, p in rows]
+        part = spark.createDataFrame([tuple(r.get(c) for c in names) for r in given], SCHEMAS["api_requests"])
+        part.write.mode("append").parquet(os.path.join(root, "api_requests.parquet"))
+
+    land((1, 9, "open sesame"), (2, 12, None))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(sources_intake, "_record_progress", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            intake.request_log_intake(spark, root, out)
+    assert routed_requests(spark, out).count() == 0
+    intake.request_log_intake(spark, root, out)
+    land((3, 11, ""))
+    assert intake.request_log_intake(spark, root, out).first()["out_of_order"] == 1
+    routed = routed_requests(spark, out)
+    assert sorted(r["seq"] for r in routed.collect()) == [1, 2, 3]
+    hashed = hashlib.sha256(b"open sesame").hexdigest().upper()
+    assert {r["seq"]: r["password"] for r in routed.collect()} == {1: "sha256:" + hashed, 2: None, 3: None}
+    assert [r[0] for r in routed.where("seq = 1").select(password_hash("password")).collect()] == [hashed]
+
+
 def test_ledger_json_keeps_nulls_and_exact_values(spark):
     root = data_dir("sf0.001")
     out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "ledger")
