@@ -9,14 +9,13 @@ distinct facts, a redelivered row counts once, and a late row, however
 late, reaches its own date; no streaming state grows with the number of
 sessions or payments.
 
-After the run, the totals are upserted into the analytics table (entries
-and revenue only) and written as a new analytics snapshot.
+Each micro-batch also upserts the totals of its dates (entries and revenue
+only) into the analytics table as the last micro-batch left it, and writes
+the result as a new snapshot, so that analytics are current while the stream runs.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +25,6 @@ from kerbside.functions import money as M
 from kerbside.functions.ranking import materialize
 from kerbside.operators.analytics import upsert_analytics
 from kerbside.operators.common import is_status
-from kerbside.sources.sinks import write_table
 from kerbside.streaming.common import (latest_per_key, read_parts, read_stream, run_to_end,
                                        write_batch_part)
 
@@ -59,7 +57,9 @@ def totals_of(facts: DataFrame) -> DataFrame:
 
 def start_daily_totals(spark: SparkSession, records_source: str, payments_source: str, out_dir: str,
                        checkpoint: str | None = None, max_files: int | None = None,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, analytics: DataFrame | None = None,
+                       generated_at=None) -> StreamingQuery:
+    """Start the stream; with ``analytics``, keep a copy of that table current, new dates marked ``generated_at``."""
     out = out_dir.rstrip("/")
     facts = facts_of(read_stream(spark, records_source, "parking_records", max_files),
                      read_stream(spark, payments_source, "payments", max_files))
@@ -73,6 +73,11 @@ def start_daily_totals(spark: SparkSession, records_source: str, payments_source
         relevant = (read_parts(spark, out, "facts", FACTS)
                     .where((F.col("batch_id") <= batch_id) & F.col("report_date").isin(touched)))
         write_batch_part(totals_of(relevant.drop("batch_id")), out, "totals", batch_id)
+        if analytics is not None:
+            totals = read_parts(spark, out, "totals", TOTALS).where(F.col("batch_id") == batch_id).drop("batch_id")
+            merged = upsert_analytics(current_analytics(spark, out, analytics, batch_id), totals, generated_at,
+                                      ("total_vehicles", "total_revenue"))
+            write_batch_part(merged, out, "analytics", batch_id)
 
     writer = (facts.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint or f"{out}/_checkpoint")
@@ -81,6 +86,15 @@ def start_daily_totals(spark: SparkSession, records_source: str, payments_source
     return writer.start()
 
 
+def current_analytics(spark: SparkSession, out_dir: str, analytics: DataFrame, before: int | None = None) -> DataFrame:
+    """The analytics table as the last micro-batch (``before`` a given one) left it; ``analytics`` if there is none."""
+    parts = read_parts(spark, out_dir, "analytics", analytics.schema)
+    if before is not None:
+        parts = parts.where(F.col("batch_id") < before)
+    last = parts.agg(F.max("batch_id")).first()[0]
+    return analytics if last is None else parts.where(F.col("batch_id") == last).drop("batch_id")
+
+
 def daily_totals_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current totals per date, from the latest micro-batch that touched each date."""
     parts = read_parts(spark, out_dir, "totals", TOTALS)
@@ -90,9 +104,7 @@ def daily_totals_result(spark: SparkSession, out_dir: str) -> DataFrame:
 def run_daily_totals_stream(spark: SparkSession, records_source: str, payments_source: str,
                             analytics: DataFrame, out_dir: str, generated_at,
                             checkpoint: str | None = None) -> DataFrame:
-    """Run the stream to the end, upsert into analytics, return the totals."""
-    run_to_end(start_daily_totals(spark, records_source, payments_source, out_dir, checkpoint))
-    totals = daily_totals_result(spark, out_dir)
-    merged = upsert_analytics(analytics, totals, generated_at, ("total_vehicles", "total_revenue"))
-    write_table(merged, f"{out_dir.rstrip('/')}/analytics/run={uuid.uuid4().hex[:12]}")
-    return totals
+    """Run the stream to the end, keeping analytics current, and return the totals."""
+    run_to_end(start_daily_totals(spark, records_source, payments_source, out_dir, checkpoint,
+                                  analytics=analytics, generated_at=generated_at))
+    return daily_totals_result(spark, out_dir)

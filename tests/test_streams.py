@@ -18,6 +18,7 @@ import pytest
 
 from kerbside.operators import reports as R
 from kerbside.operators import slots as SL
+from kerbside.operators.analytics import upsert_analytics
 from kerbside.sources.tables import TableSet
 from kerbside.streaming import admission, daily_totals, slot_state
 from kerbside.streaming.common import run_to_end
@@ -67,13 +68,18 @@ def test_daily_totals_stream_restart(spark, scale):
     rsrc, rsecond, rrep = _split(root, "parking_records", "record_id", work)
     psrc, psecond, prep = _split(root, "payments", "payment_id", work)
     out = os.path.join(work, "out")
-    run_to_end(daily_totals.start_daily_totals(spark, rsrc, psrc, out))
+    t = TableSet(spark, root)
+    keep = {"analytics": t.analytics, "generated_at": dt.datetime(2025, 7, 1)}
+    run_to_end(daily_totals.start_daily_totals(spark, rsrc, psrc, out, **keep))
     _land(rsrc, rsecond, rrep)
     _land(psrc, psecond, prep)
-    run_to_end(daily_totals.start_daily_totals(spark, rsrc, psrc, out))
-    t = TableSet(spark, root)
+    run_to_end(daily_totals.start_daily_totals(spark, rsrc, psrc, out, **keep))
     want = R.daily_totals(t.records, t.payments_distinct)
     assert _rows(daily_totals.daily_totals_result(spark, out)) == _rows(want)
+    measures = ("report_date", "total_vehicles", "total_revenue")
+    kept = daily_totals.current_analytics(spark, out, t.analytics)
+    whole = upsert_analytics(t.analytics, want, keep["generated_at"], measures[1:])
+    assert _rows(kept.select(*measures)) == _rows(whole.select(*measures))
 
 
 def _admission_model(root: str) -> dict[int, bool]:
