@@ -10,6 +10,8 @@ order. Applying the same fresh rows twice gives the same table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +50,23 @@ def daily_report(sessions: DataFrame, payments: DataFrame, slots: DataFrame,
                       F.coalesce("ev_usage_count", F.lit(0)).cast("long").alias("ev_usage_count"))
 
 
+def daily_report_calendar(sessions: DataFrame, payments: DataFrame, slots: DataFrame, vehicles: DataFrame,
+                          first_date: dt.date | None = None, last_date: dt.date | None = None) -> DataFrame:
+    """The daily report for every date from ``first_date`` to ``last_date``, idle days as zeros without a peak hour.
+
+    A missing bound is the first or last date with an entry or a Paid
+    payment. ``sessions`` and ``payments`` must be distinct, and all ``payments`` Paid.
+    """
+    times = sessions.select(F.to_date("entry_time").alias("d")).unionByName(payments.select(F.to_date("payment_time").alias("d")))
+    span = times.agg(F.coalesce(F.lit(first_date), F.min("d")).alias("first"), F.coalesce(F.lit(last_date), F.max("d")).alias("last"))
+    dates = span.where(F.col("first") <= F.col("last")).select(F.explode(F.sequence("first", "last")).alias("report_date"))
+    report = dates.join(daily_report(sessions, payments, slots, vehicles), "report_date", "left")
+    return report.select("report_date", F.coalesce("total_vehicles", F.lit(0).cast("long")).alias("total_vehicles"),
+                         F.coalesce("total_revenue", M.zero_money()).alias("total_revenue"), "peak_hour",
+                         F.coalesce("occupancy_rate", F.lit(0.0)).alias("occupancy_rate"),
+                         F.coalesce("ev_usage_count", F.lit(0).cast("long")).alias("ev_usage_count"))
+
+
 def _new_ids(existing: DataFrame, new_dates: DataFrame) -> DataFrame:
     """report_date -> analytics_id for dates not yet stored, in date order."""
     top = existing.agg(F.coalesce(F.max("analytics_id"), F.lit(0)).cast("long").alias("__top"))

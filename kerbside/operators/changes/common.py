@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from kerbside.functions.ranking import rank_by_key
 from kerbside.functions.text import canonical, norm
-from kerbside.operators.common import attach_one_row
+from kerbside.operators.common import attach_one_row, only_keys
 from kerbside.sources.schemas import PAYMENT_METHODS, SCHEMAS
 
 
@@ -151,17 +151,6 @@ def slot_updates(slots: DataFrame, changed: DataFrame, status: str, reserved: bo
             .withColumn("is_reserved", F.lit(reserved)))
 
 
-def only_keys(parent: DataFrame, parent_key: str, wanted: DataFrame, col: str) -> DataFrame:
-    """Rows of ``parent`` whose key is among ``wanted[col]``.
-
-    The wanted keys come from a request batch and are few, so the semi join
-    is planned as a broadcast and the parent table is filtered in place
-    instead of being shuffled.
-    """
-    keys = wanted.where(F.col(col).isNotNull()).select(F.col(col).alias(parent_key)).distinct()
-    return parent.join(keys, parent_key, "left_semi")
-
-
 def exists_flag(df: DataFrame, parent: DataFrame, col: str, parent_key: str, flag: str) -> DataFrame:
     """Add a boolean ``flag``: ``df[col]`` names a row of ``parent``."""
     keys = (only_keys(parent.select(parent_key), parent_key, df, col)

@@ -99,8 +99,9 @@ def check_out(requests: DataFrame, sessions: DataFrame, vehicles: DataFrame, rat
 
     ``api`` charges the flat fee and accepts Cash, Card, Online or Pending;
     ``db`` (the procedure rule) charges the time-of-day fee, which needs
-    ``pricing``, and accepts only Cash, Card or Online. ``hours`` is null
-    under ``db``, whose fee is pro rata.
+    ``pricing``, and accepts only Cash, Card, Online or no method at all. Its
+    outcomes give the minutes charged and where the rate came from, where
+    those of ``api`` give the hours.
 
     Only the sessions the requests name are read from ``sessions`` (copies
     of a session are dropped after that filter).
@@ -109,12 +110,12 @@ def check_out(requests: DataFrame, sessions: DataFrame, vehicles: DataFrame, rat
     named = only_keys(sessions, "record_id", r, "record_id").dropDuplicates(["record_id"])
     s = named.select("record_id", F.col("vehicle_id").alias("s_vehicle"), "slot_id", "entry_time",
                      F.col("exit_time").alias("s_exit"), F.lit(True).alias("s_known"))
-    v = vehicle_tariffs(vehicles, rates, pricing if rule == "db" else None)
+    v = vehicle_tariffs(only_keys(vehicles, "vehicle_id", s, "s_vehicle"), rates, pricing if rule == "db" else None)
     v = v.select(F.col("vehicle_id").alias("s_vehicle"), "base_rate",
                  *(["bands"] if rule == "db" else []), F.lit(True).alias("v_known"))
     method, method_ok = method_or_default("payment_method", "Cash")
     if rule == "db":
-        method_ok = method_ok & (method != F.lit("Pending"))
+        method_ok = method_ok & (method != F.lit("Pending")) & (F.coalesce("payment_method", F.lit("Cash")) != "")
     j = (r.join(s, "record_id", "left").join(v, "s_vehicle", "left")
          .withColumn("method", method).withColumn("method_ok", method_ok))
     static = first_failure([
@@ -132,25 +133,28 @@ def check_out(requests: DataFrame, sessions: DataFrame, vehicles: DataFrame, rat
     ok = F.col("reason").isNull()
     if rule == "db":
         band = pick_band(F.coalesce("bands", F.array()), F.col("entry_time"))
-        minutes = F.greatest(F.lit(1).cast("long"), TM.minute_boundaries_crossed("entry_time", "event_time"))
+        charged = ("minutes", "rate_source")
         acc = (j.where(ok)
-               .withColumn("hours", F.lit(None).cast("long"))
+               .withColumn("minutes", F.greatest(F.lit(1).cast("long"), TM.minute_boundaries_crossed("entry_time", "event_time")))
+               .withColumn("rate_source", F.when(band.isNotNull(), "band").when(F.col("base_rate").isNotNull(), "base")
+                           .otherwise("default"))
                .withColumn("rate", F.coalesce(band["price"], "base_rate", M.default_rate()).cast(M.RATE))
-               .withColumn("fee", M.prorated_fee(minutes, F.col("rate"))))
+               .withColumn("fee", M.prorated_fee("minutes", "rate")))
     else:
+        charged = ("hours",)
         acc = (j.where(ok)
                .withColumn("hours", TM.billable_hours("entry_time", "event_time"))
                .withColumn("rate", F.coalesce("base_rate", M.default_rate()).cast(M.RATE))
                .withColumn("fee", (F.col("hours") * F.col("rate")).cast(M.MONEY)))
     acc = materialize(with_new_ids(acc, payments, "payment_id", "payment_id"))
     out = j.select("seq", "reason").join(
-        acc.select("seq", "record_id", "event_time", "hours", "rate", "fee", "payment_id", "method"),
+        acc.select("seq", "record_id", "event_time", *charged, "rate", "fee", "payment_id", "method"),
         "seq", "left")
     okc = F.col("reason").isNull()
     outcomes = out.select("seq", *outcome_columns(F.col("reason"), okc),
                           only_if(okc, F.col("record_id"), "record_id"),
                           only_if(okc, F.col("event_time"), "exit_time"),
-                          only_if(okc, F.col("hours"), "hours"),
+                          *[only_if(okc, F.col(c), c) for c in charged],
                           only_if(okc, F.col("rate"), "rate"),
                           only_if(okc, F.col("fee"), "fee"),
                           only_if(okc, F.col("payment_id"), "payment_id"),

@@ -20,6 +20,17 @@ def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return out
 
 
+def only_keys(parent: DataFrame, parent_key: str, wanted: DataFrame, col: str) -> DataFrame:
+    """Rows of ``parent`` whose key is among ``wanted[col]``.
+
+    The wanted keys come from one user or one batch of requests and are few,
+    so the semi join is planned as a broadcast and the parent table is
+    filtered in place instead of being shuffled.
+    """
+    keys = wanted.where(F.col(col).isNotNull()).select(F.col(col).alias(parent_key)).distinct()
+    return parent.join(keys, parent_key, "left_semi")
+
+
 def is_status(c: str, value: str) -> Column:
     """Trimmed, case-blind equality with an enumeration value."""
     return norm(c) == F.lit(value.lower())

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.common import attach_one_row, payment_type
+from kerbside.functions import money as M
+from kerbside.operators.common import attach_one_row, is_status, only_keys, payment_type
 
 
 def _users(users: DataFrame, prefix: str) -> DataFrame:
@@ -106,17 +107,28 @@ def payments_for_user(payments: DataFrame, sessions: DataFrame, reservations: Da
                       vehicles: DataFrame, users: DataFrame, user_id: int) -> DataFrame:
     """One user's payments: via a session of their vehicle or their booking.
 
-    The user test applies to each path's own user id before coalescing.
+    The search starts from the user's vehicles and bookings, so that plates
+    and names are looked up for the payments found only. ``sessions`` must be distinct.
     """
-    p = _ledger_rows(payments, sessions, reservations, vehicles, users)
-    uid = F.lit(user_id).cast("long")
-    return (p.where((F.col("s_uid") == uid) | (F.col("r_uid") == uid))
-            .select(*PAYMENT_COLUMNS,
-                    F.coalesce("s_plate", "r_plate").alias("plate_number"),
-                    F.coalesce("s_uname", "r_uname").alias("user_name"))
+    own = users.where(F.col("user_id") == F.lit(user_id).cast("long")).select("user_id")
+    stays = _sessions_of(own, sessions, vehicles)
+    bookings = reservations.join(own, "user_id", "left_semi").select("reservation_id", F.lit(True).alias("own_booking"))
+    found = (payments.join(stays, "record_id", "left").join(bookings, "reservation_id", "left")
+             .where("own_stay or own_booking").select(*PAYMENT_COLUMNS))
+    p = _ledger_rows(found, only_keys(sessions, "record_id", found, "record_id"),
+                     only_keys(reservations, "reservation_id", found, "reservation_id"), vehicles, users)
+    return (p.select(*PAYMENT_COLUMNS,
+                     F.coalesce("s_plate", "r_plate").alias("plate_number"),
+                     F.coalesce("s_uname", "r_uname").alias("user_name"))
             .orderBy(F.desc("payment_time"), F.desc("payment_id")))
 
 
+def _sessions_of(own: DataFrame, sessions: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """``(record_id, own_stay)`` of the sessions of vehicles that belong to the users in ``own``."""
+    theirs = vehicles.join(own, "user_id", "left_semi").select("vehicle_id")
+    return sessions.join(theirs, "vehicle_id", "left_semi").select("record_id", F.lit(True).alias("own_stay"))
+
+
 def _fine_columns() -> list:
     return [F.col("fine_id"), F.col("record_id"),
             F.col("user_id").alias("direct_user_id"),
@@ -153,12 +165,13 @@ def fine_ledger(fines: DataFrame, sessions: DataFrame, vehicles: DataFrame,
 def fines_for_user(fines: DataFrame, sessions: DataFrame, vehicles: DataFrame,
                    users: DataFrame, user_id: int) -> DataFrame:
     """One user's fines: on a session of their vehicle, or naming them."""
-    f = _fines_with_paths(fines, sessions, vehicles, users)
     uid = F.lit(user_id).cast("long")
-    return (f.where((F.col("s_uid") == uid) | (F.col("direct_user_id") == uid))
-            .select(*_FINE_OUT,
-                    F.coalesce("s_plate", "d_plate").alias("plate_number"),
-                    F.coalesce("s_uname", "d_uname").alias("user_name"))
+    stays = _sessions_of(users.where(F.col("user_id") == uid).select("user_id"), sessions, vehicles)
+    found = fines.join(stays, "record_id", "left").where(F.col("own_stay") | (F.col("user_id") == uid)).select(*fines.columns)
+    f = _fines_with_paths(found, only_keys(sessions, "record_id", found, "record_id"), vehicles, users)
+    return (f.select(*_FINE_OUT,
+                     F.coalesce("s_plate", "d_plate").alias("plate_number"),
+                     F.coalesce("s_uname", "d_uname").alias("user_name"))
             .orderBy(F.desc("issued_at"), F.desc("fine_id")))
 
 
@@ -260,3 +273,26 @@ def above_average_fees(sessions: DataFrame, vehicles: DataFrame) -> DataFrame:
                     > F.col("__total")))
     return (above.join(vehicles.select("vehicle_id", "plate_number"), "vehicle_id")
             .select("record_id", "plate_number", "fee"))
+
+
+def outstanding_balances(payments: DataFrame, fines: DataFrame, sessions: DataFrame, reservations: DataFrame,
+                         vehicles: DataFrame, users: DataFrame) -> DataFrame:
+    """What each user owes: Pending payments that settle no fine, and Unpaid fines.
+
+    Items are attributed as in the two ledgers; those without a user come
+    under a null ``user_id``. All frames must be distinct.
+    """
+    due = payments.where(is_status("status", "Pending") & F.col("fine_id").isNull())
+    unpaid = fines.where(is_status("status", "Unpaid"))
+    items = (payment_ledger(due, sessions, reservations, vehicles, users)
+             .select("user_id", F.lit(False).alias("fine"), "amount", F.col("payment_time").alias("since"))
+             .unionByName(fine_ledger(unpaid, sessions, vehicles, users)
+                          .select("user_id", F.lit(True).alias("fine"), "amount", F.col("issued_at").alias("since"))))
+    total = lambda wanted: F.coalesce(M.money(F.sum(F.when(wanted, F.col("amount")))), M.zero_money())
+    owed = items.groupBy("user_id").agg(
+        F.count_if(~F.col("fine")).alias("pending_payments"), total(~F.col("fine")).alias("pending_amount"),
+        F.count_if("fine").alias("unpaid_fines"), total(F.col("fine")).alias("fine_amount"),
+        total(F.lit(True)).alias("total_due"), F.min("since").alias("oldest_item"))
+    return (owed.join(users.select("user_id", "name", "email"), "user_id", "left")
+            .select("user_id", "name", "email", "pending_payments", "pending_amount", "unpaid_fines", "fine_amount",
+                    "total_due", "oldest_item"))

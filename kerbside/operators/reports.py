@@ -298,3 +298,23 @@ def unpriced_vehicle_types(vehicles: DataFrame, rates: DataFrame) -> DataFrame:
     """Registered types with no rate."""
     v, r = _types(vehicles, rates)
     return v.subtract(r)
+
+
+def slot_turnover_by_floor(sessions: DataFrame, slots: DataFrame) -> DataFrame:
+    """Per day with entries and per floor: sessions per slot and the share of slots used at least once.
+
+    ``sessions`` must be distinct. Sessions on unknown slots count on no
+    floor. The floors, a short list, are attached to each day as one value.
+    """
+    used = (sessions.groupBy(F.to_date("entry_time").alias("report_date"), "slot_id").agg(F.count(F.lit(1)).alias("sessions")))
+    found = used.join(slots.select("slot_id", "floor_number"), "slot_id").select(
+        "report_date", "floor_number", F.lit(0).cast("long").alias("slots"), "sessions", F.lit(1).alias("used"))
+    floors = slots.groupBy("floor_number").agg(F.count(F.lit(1)).alias("slots")).agg(
+        F.collect_list(F.struct("floor_number", "slots")).alias("floors"))
+    days = attach_one_row(used.select("report_date").distinct(), floors).select("report_date", F.inline("floors"))
+    every = days.withColumn("sessions", F.lit(0).cast("long")).withColumn("used", F.lit(0)).unionByName(found)
+    share = lambda c: F.col(c).cast("double") / F.col("slots")
+    return (every.groupBy("report_date", "floor_number")
+            .agg(F.sum("slots").alias("slots"), F.sum("sessions").alias("sessions"), F.sum("used").alias("used_slots"))
+            .select("report_date", "floor_number", "slots", "sessions", share("sessions").alias("sessions_per_slot"),
+                    "used_slots", (share("used_slots") * 100).alias("used_pct")))

@@ -59,6 +59,21 @@ def reservation_booking_batch(spark: SparkSession, root: str, out_dir: str | Non
     return write_batch(spark, res, "bookings", out_dir)
 
 
+def checkout_procedure_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Close open sessions at the time-of-day fee of each minute and record a Paid payment each."""
+    t = TableSet(spark, root)
+    res = CH.check_out(t.api_requests, t.parking_records, t.vehicles, t.rates, t.payments, t.parking_slots,
+                       rule="db", pricing=t.dynamic_pricing)
+    return write_batch(spark, res, "checkouts-by-minute", out_dir)
+
+
+def booking_procedure_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Book slots that are now Available, each once, whatever other bookings they hold."""
+    t = TableSet(spark, root)
+    res = CH.book(t.api_requests, t.reservations, t.vehicles, t.users, t.parking_slots, t.rates, t.payments, rule="db")
+    return write_batch(spark, res, "bookings-of-free-slots", out_dir)
+
+
 def reservation_cancellation_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Mark bookings Cancelled whatever their status; unknown ids are ignored."""
     t = TableSet(spark, root)
@@ -69,7 +84,7 @@ def reservation_cancellation_batch(spark: SparkSession, root: str, out_dir: str
 def payment_settlement_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Set payments Paid with a method, keeping the payment time."""
     t = TableSet(spark, root)
-    return write_batch(spark, CH.settle(t.api_requests, t.payments_distinct), "settlements", out_dir)
+    return write_batch(spark, CH.settle(t.api_requests, t.payments), "settlements", out_dir)
 
 
 def fine_issue_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -87,3 +87,9 @@ def ledger_json_export(spark: SparkSession, root: str, out_dir: str | None = Non
         "payment_id", "record_id", "reservation_id", "fine_id", "amount", "payment_method",
         "payment_time", "status", "plate_number", "user_name")
     return export_json(ledger, out_dir or new_run_dir(spark, "ledger-json"))
+
+
+def outstanding_balances(spark: SparkSession, root: str) -> DataFrame:
+    """What each user still owes over pending payments and unpaid fines."""
+    t = TableSet(spark, root)
+    return L.outstanding_balances(t.payments_distinct, t.fines.distinct(), t.records, t.reservations, t.vehicles, t.users)

@@ -129,3 +129,9 @@ def unpriced_vehicle_types(spark: SparkSession, root: str) -> DataFrame:
     """Registered types with no rate."""
     t = TableSet(spark, root)
     return R.unpriced_vehicle_types(t.vehicles, t.rates)
+
+
+def slot_turnover_by_floor(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and floor: sessions per slot and the share of slots used at least once."""
+    t = TableSet(spark, root)
+    return R.slot_turnover_by_floor(t.records, t.parking_slots)

@@ -32,33 +32,32 @@ def D(x) -> Decimal:
     return Decimal(str(x))
 
 
-RATES = [dict(rate_id=1, vehicle_type="Car", price_per_hour=D("100.00")),
-         dict(rate_id=2, vehicle_type="Motorbike", price_per_hour=D("50.00")),
-         dict(rate_id=3, vehicle_type="Truck", price_per_hour=D("150.00")),
-         dict(rate_id=4, vehicle_type="EV", price_per_hour=D("120.00"))]
+# Prices made up for the tests.
+RATES = [dict(rate_id=1, vehicle_type="Car", price_per_hour=D("80.00")),
+         dict(rate_id=2, vehicle_type="Motorbike", price_per_hour=D("30.00")),
+         dict(rate_id=3, vehicle_type="Truck", price_per_hour=D("170.00")),
+         dict(rate_id=4, vehicle_type="EV", price_per_hour=D("95.00"))]
 
 # Price bands: id, type, day type, start and end (seconds, end excluded), price.
-BANDS = [(1, "Car", "Weekday", 8 * 3600, 10 * 3600, "140"),
-         (2, "Car", "Weekday", 17 * 3600, 20 * 3600, "140"),
-         (3, "Car", "Weekday", 10 * 3600, 17 * 3600, "110"),
-         (4, "Car", "Weekend", 0, 86340, "120"),
-         (5, "Motorbike", "Weekday", 8 * 3600, 10 * 3600, "70"),
-         (6, "Motorbike", "Any", 0, 86340, "50"),
-         (7, "Truck", "Any", 0, 86340, "150"),
-         (8, "EV", "Any", 0, 86340, "120")]
+BANDS = [(1, "Car", "Weekday", 7 * 3600, 9 * 3600, "132"),
+         (2, "Car", "Weekday", 9 * 3600, 16 * 3600, "96"),
+         (3, "Car", "Weekend", 0, 86340, "84"),
+         (4, "Motorbike", "Any", 0, 86340, "36"),
+         (5, "Motorbike", "Weekday", 7 * 3600, 9 * 3600, "45"),
+         (6, "Truck", "Any", 0, 86340, "180")]
 
 # Type, entry, exit, expected time-of-day minutes, rate, fee, and flat fee.
 BILLING = [
-    ("Car", "2024-01-01 08:30:00", "2024-01-01 10:00:00", 90, "140", "210.00", "200.00"),
-    ("Car", "2024-01-01 10:00:00", "2024-01-01 11:00:00", 60, "110", "110.00", "100.00"),
-    ("Car", "2024-01-01 10:00:59", "2024-01-01 10:02:00", 2, "110", "3.67", "100.00"),
-    ("Car", "2024-01-01 20:00:00", "2024-01-01 21:00:01", 60, "100", "100.00", "200.00"),
-    ("Car", "2024-01-06 12:00:00", "2024-01-06 12:00:00", 1, "120", "2.00", "100.00"),
-    ("Car", "2024-01-06 23:59:30", "2024-01-07 00:29:30", 30, "100", "50.00", "100.00"),
-    ("Motorbike", "2024-01-01 09:00:00", "2024-01-01 10:00:00", 60, "70", "70.00", "50.00"),
-    ("Motorbike", "2024-01-06 09:00:00", "2024-01-06 10:00:00", 60, "50", "50.00", "50.00"),
+    ("Car", "2024-01-01 07:30:00", "2024-01-01 09:00:00", 90, "132", "198.00", "160.00"),
+    ("Car", "2024-01-01 10:00:00", "2024-01-01 11:00:00", 60, "96", "96.00", "80.00"),
+    ("Car", "2024-01-01 10:00:59", "2024-01-01 10:02:00", 2, "96", "3.20", "80.00"),
+    ("Car", "2024-01-01 20:00:00", "2024-01-01 21:00:01", 60, "80", "80.00", "160.00"),
+    ("Car", "2024-01-06 12:00:00", "2024-01-06 12:00:00", 1, "84", "1.40", "80.00"),
+    ("Car", "2024-01-06 23:59:30", "2024-01-07 00:29:30", 30, "80", "40.00", "80.00"),
+    ("Motorbike", "2024-01-01 08:00:00", "2024-01-01 09:00:00", 60, "45", "45.00", "30.00"),
+    ("Motorbike", "2024-01-06 08:00:00", "2024-01-06 09:00:00", 60, "36", "36.00", "30.00"),
     ("Van", "2024-01-01 09:00:00", "2024-01-01 09:45:00", 45, "100", "75.00", "100.00"),
-    ("Truck", "2024-01-05 23:00:00", "2024-01-06 01:30:00", 150, "150", "375.00", "450.00"),
+    ("Truck", "2024-01-05 23:00:00", "2024-01-06 01:30:00", 150, "180", "450.00", "510.00"),
 ]
 
 
@@ -136,7 +135,7 @@ def test_booking_order_admits_a_and_c(spark, tariff):
                                         book(3, "13:00:00", "15:00:00")])
     out = {r["seq"]: r for r in CH.book(req, res, vehicles, users, slots, rates, pay).outcomes.collect()}
     assert [out[s]["outcome"] for s in (1, 2, 3)] == ["accepted", "rejected", "accepted"]
-    assert out[1]["fee"] == D("200.00") and out[1]["payment_status"] == "Pending"
+    assert out[1]["fee"] == D("160.00") and out[1]["payment_status"] == "Pending"
 
 
 def test_booking_new_plate_belongs_to_first_booker(spark, tariff):
@@ -155,7 +154,7 @@ def test_booking_new_plate_belongs_to_first_booker(spark, tariff):
     assert [out[s]["outcome"] for s in (1, 2, 3)] == ["accepted", "rejected", "accepted"]
     assert out[1]["vehicle_created"] and not out[3]["vehicle_created"]
     assert out[1]["vehicle_id"] == out[3]["vehicle_id"] == 2
-    assert out[3]["fee"] == D("240.00") and out[3]["payment_status"] == "Paid"
+    assert out[3]["fee"] == D("190.00") and out[3]["payment_status"] == "Paid"
     created = result.appended["vehicles"].collect()
     assert [(v["vehicle_id"], v["vehicle_type"], v["owner_name"], v["user_id"]) for v in created] == [
         (2, "EV", None, 1)]
@@ -350,7 +349,7 @@ def test_procedure_rules(spark, tariff):
                                         book(3, "16:00:00", "17:00:00")])
     out = {r["seq"]: r for r in CH.book(req, res, vehicles, users, slots, rates, pay, rule="db").outcomes.collect()}
     assert [out[s]["outcome"] for s in (1, 2, 3)] == ["accepted", "rejected", "rejected"]
-    assert (out[1]["hours"], out[1]["fee"], out[1]["payment_status"]) == (2, D("200.00"), "Pending")
+    assert (out[1]["hours"], out[1]["fee"], out[1]["payment_status"]) == (2, D("160.00"), "Pending")
     quotes = P.quote_reservations(frame(spark, "reservations", [
         dict(reservation_id=1, vehicle_id=9, slot_id=1, start_time=ts("2024-01-01 10:00:59"),
              end_time=ts("2024-01-01 11:01:00"), status="Active")]), vehicles, rates, rule="db").first()
@@ -365,15 +364,16 @@ def test_procedure_rules(spark, tariff):
     assert api == {1: "accepted", 2: "accepted"}
 
     records = frame(spark, "parking_records", [dict(record_id=1, vehicle_id=1, slot_id=1,
-                                                    entry_time=ts("2024-01-01 08:30:00"))])
+                                                    entry_time=ts("2024-01-01 07:30:00"))])
     exits = frame(spark, "api_requests", [
-        dict(seq=1, event_time=ts("2024-01-01 10:00:00"), kind="exit", channel="desk", record_id=1,
+        dict(seq=1, event_time=ts("2024-01-01 09:00:00"), kind="exit", channel="desk", record_id=1,
              payment_method="Pending"),
-        dict(seq=2, event_time=ts("2024-01-01 10:00:00"), kind="exit", channel="desk", record_id=1)])
+        dict(seq=2, event_time=ts("2024-01-01 09:00:00"), kind="exit", channel="desk", record_id=1),
+        dict(seq=0, event_time=ts("2024-01-01 09:00:00"), kind="exit", channel="desk", record_id=1, payment_method="")])
     db = {r["seq"]: r for r in CH.check_out(exits, records, vehicles, rates, pay, rule="db",
                                             pricing=pricing).outcomes.collect()}
-    assert db[1]["outcome"] == "rejected"
-    assert (db[2]["outcome"], db[2]["rate"], db[2]["fee"]) == ("accepted", D("140.00"), D("210.00"))
+    assert (db[0]["outcome"], db[1]["outcome"]) == ("rejected", "rejected")
+    assert (db[2]["outcome"], db[2]["rate"], db[2]["fee"]) == ("accepted", D("132.00"), D("198.00"))
 
 
 def test_full_refresh_is_idempotent(spark):
