@@ -13,6 +13,8 @@ as the gate's stand-in vehicle.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,14 +65,26 @@ PAYMENT_COLUMNS = ("payment_id", "amount", "payment_method", "status",
                    "payment_time", "record_id", "reservation_id", "fine_id")
 
 
+def _join_link(facts: DataFrame, lookup: DataFrame, link: str, own_id: str) -> DataFrame:
+    """Left join on a link that most facts lack, without sending those facts to one partition.
+
+    A missing link becomes the fact's own id and a half, which spreads such
+    rows evenly and equals no whole id.
+    """
+    exact = F.col(link).cast("decimal(20,1)")
+    spread = F.coalesce(exact, F.col(own_id).cast("decimal(20,1)") + F.lit(Decimal("0.5")))
+    return (facts.withColumn("__link", spread.cast("decimal(20,1)"))
+            .join(lookup.withColumn("__link", exact).drop(link), "__link", "left").drop("__link"))
+
+
 def _payments_with_paths(payments: DataFrame, sessions: DataFrame,
                          reservations: DataFrame, vehicles: DataFrame,
                          users: DataFrame, fines: DataFrame | None) -> DataFrame:
     p = (payments.select(*PAYMENT_COLUMNS)
-         .join(session_owner_lookup(sessions, vehicles, users), "record_id", "left")
-         .join(reservation_owner_lookup(reservations, vehicles, users), "reservation_id", "left"))
+         .transform(_join_link, session_owner_lookup(sessions, vehicles, users), "record_id", "payment_id")
+         .transform(_join_link, reservation_owner_lookup(reservations, vehicles, users), "reservation_id", "payment_id"))
     if fines is not None:
-        p = p.join(fine_owner_lookup(fines, vehicles, users), "fine_id", "left")
+        p = _join_link(p, fine_owner_lookup(fines, vehicles, users), "fine_id", "payment_id")
     return p
 
 

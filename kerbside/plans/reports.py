@@ -7,6 +7,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.operators import forecast
 from kerbside.operators import ledgers as L
 from kerbside.operators import reports as R
 from kerbside.sources.tables import TableSet
@@ -135,3 +136,8 @@ def slot_turnover_by_floor(spark: SparkSession, root: str) -> DataFrame:
     """Per day and floor: sessions per slot and the share of slots used at least once."""
     t = TableSet(spark, root)
     return R.slot_turnover_by_floor(t.records, t.parking_slots)
+
+
+def hourly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Entries per hour of the last two weeks, as counted and as forecast from before, and a forecast for the next week."""
+    return forecast.hourly_demand_forecast(TableSet(spark, root).records)

@@ -15,6 +15,7 @@ from kerbside.sources.tables import TableSet
 from kerbside.streaming.admission import run_admission_stream
 from kerbside.streaming.common import landed_source
 from kerbside.streaming.daily_totals import run_daily_totals_stream
+from kerbside.streaming.settlements import run_settlement_analytics_stream
 from kerbside.streaming.slot_state import run_floor_occupancy_stream, run_slot_state_stream
 
 
@@ -44,3 +45,13 @@ def reservation_admission_stream(spark: SparkSession, root: str, out_dir: str |
     t = TableSet(spark, root)
     return run_admission_stream(spark, landed_source(root, "api_requests"), t.reservations,
                                 out_dir or new_run_dir(spark, "admission-stream"))
+
+
+def settlement_analytics_stream(spark: SparkSession, root: str, out_dir: str | None = None,
+                                generated_at=None) -> DataFrame:
+    """The analytics table, kept current for every date on which a payment was settled."""
+    t = TableSet(spark, root)
+    if generated_at is None:
+        generated_at = t.parking_records.agg(F.max("entry_time")).first()[0]
+    return run_settlement_analytics_stream(spark, landed_source(root, "api_requests"), t.payments, t.parking_records,
+                                           t.analytics, out_dir or new_run_dir(spark, "settlement-stream"), generated_at)

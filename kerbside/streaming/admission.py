@@ -35,7 +35,7 @@ from kerbside.functions.ranking import materialize
 from kerbside.functions.scan import running_max_by_seq
 from kerbside.functions.text import norm
 from kerbside.operators.changes.bookings import admit_in_order
-from kerbside.operators.intervals import active_reservations, overlapping_pairs
+from kerbside.operators.intervals import active_reservations, overlapping_any
 from kerbside.streaming.common import BATCH, read_parts, read_stream, run_to_end, write_batch_part
 
 LATE_LIMIT = dt.timedelta(days=1)
@@ -74,10 +74,7 @@ def decide(new: DataFrame, prior_latest, live: DataFrame, reservations: DataFram
     held = (active_reservations(reservations).select("slot_id", "start_time", "end_time")
             .unionByName(live.select("slot_id", "start_time", "end_time")))
     cands = b.where(~F.col("static_bad"))
-    clash = overlapping_pairs(
-        cands.select("seq", "slot_id", F.col("start_time").alias("q_s"), F.col("end_time").alias("q_e")),
-        held.select("slot_id", F.col("start_time").alias("h_s"), F.col("end_time").alias("h_e")),
-        "q_s", "q_e", "h_s", "h_e").select("seq").distinct()
+    clash = overlapping_any(cands, held)
     accepted = admit_in_order(cands.join(clash, "seq", "left_anti").select("seq", "slot_id", "start_time",
                                                                           "end_time"))
     return (b.join(accepted.withColumn("accepted", F.lit(True)), "seq", "left")

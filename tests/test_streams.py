@@ -20,7 +20,7 @@ from kerbside.operators import reports as R
 from kerbside.operators import slots as SL
 from kerbside.operators.analytics import upsert_analytics
 from kerbside.sources.tables import TableSet
-from kerbside.streaming import admission, daily_totals, slot_state
+from kerbside.streaming import admission, daily_totals, settlements, slot_state
 from kerbside.streaming.common import run_to_end
 from support import data_dir
 import sequential_model as M
@@ -111,3 +111,22 @@ def test_admission_stream_restart_matches_sequential_model(spark, scale):
     run_to_end(admission.start_admission(spark, src, t.reservations, out))
     got = {r["seq"]: r["accepted"] for r in admission.admission_result(spark, out).collect()}
     assert got == _admission_model(root)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_settlement_stream_restart(spark, scale):
+    """Stopped half-way and started again with repeated requests, the stream ends with the same analytics as one run."""
+    root = data_dir(scale)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src, second, repeats = _split(root, "api_requests", "seq", work)
+    t = TableSet(spark, root)
+    tables = (t.payments, t.parking_records, t.analytics)
+    when, out = dt.datetime(2025, 7, 1), os.path.join(work, "out")
+    run_to_end(settlements.start_settlements(spark, src, *tables, out, when))
+    halfway = _rows(daily_totals.current_analytics(spark, out, t.analytics))
+    _land(src, second, repeats)
+    got = _rows(settlements.run_settlement_analytics_stream(spark, src, *tables, out, when))
+    whole = _rows(settlements.run_settlement_analytics_stream(spark, src, *tables, os.path.join(work, "whole"), when))
+    without_ids = lambda rows: sorted(r[1:] for r in rows)
+    assert without_ids(got) == without_ids(whole)
+    assert halfway != got and halfway != _rows(t.analytics)
