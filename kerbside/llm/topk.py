@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.common import stored
@@ -113,7 +113,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
                     "score": np.concatenate([s for _, _, s in out])})
 
     found = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
-    best = F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("s"), "vec_id"))), 1, k)
-    return found.groupBy("query_id").agg(best.alias("best")).select(
-        "query_id", F.posexplode("best").alias("rank", "b")).select(
-        "query_id", (F.col("rank") + 1).alias("rank"), F.col("b.vec_id").alias("vec_id"), (-F.col("b.s")).alias("score"))
+    # Spark keeps k rows per query in every task before the shuffle, so no list of all finds is built.
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score"))
