@@ -108,8 +108,8 @@ class _Reader:
                 self.page.block(BLOCKS.get(tag, min(2, self.page.ends + 1)))
             return
         unseen = tag in UNSEEN
-        given = {}
-        if attributes and ("hidden" in attributes or "style" in attributes or "span" in attributes):
+        given, lower = {}, attributes.lower()
+        if "hidden" in lower or "style" in lower or "span" in lower:
             given = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(attributes)}
             unseen |= "hidden" in given or bool(_UNSEEN_STYLE.search(given.get("style", "")))
         element = _Element(tag, unseen)

@@ -181,6 +181,7 @@ def test_urls(spark):
     (None, ""), ("", ""), ("a < b &amp; c", "a < b & c"), ("<p>one<p>two<br>three</div>", "one\n\ntwo\nthree"),
     ("<ul><li>a<li>b<ol><li>c</ol></ul>", "- a\n- b\n  1. c"), ("x<script>var a='</p>'</script><b hidden>y</b><i style='display:none'>z</i>w", "xw"),
     ("<table><tr><th>name<th>n<tr><td>long name<td>1</table>", "name       n\nlong name  1"), ("<td>lone", "lone"),
+    ('<P HIDDEN>a</P><DIV STYLE="display:none">b</DIV>c', "c"), ("<TABLE><TR><TD COLSPAN=2>a<TD>b<TR><TD>c<TD>d<TD>e</TABLE>", "a     b\nc  d  e"),
     ("<pre>a  b\n c</pre>", "a  b\n c"), ("<div>" * 5000 + "deep", "deep"), ("<!-- never closed", "")])
 def test_visible_text(source, text):
     assert visible_text(source) == text
