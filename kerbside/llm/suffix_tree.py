@@ -1,16 +1,21 @@
 """Text probability under a probabilistic suffix tree over words.
 
 The next word depends on the longest known context before it. A longer
-context enters the tree only if it is frequent and its next-word
+context enters the tree only if it was seen twice and its next-word
 distribution diverges from that of the context one word shorter by more
 than its own noise; every distribution is smoothed towards its parent's.
 
-The tree's symbols are the frequent words, the beginnings of all others,
-and an end of text. Given its symbol, a word has the probability that
+The top of the tree, the contexts that hold a large share of all tokens, is
+kept in memory. Its symbols are the frequent words, the beginnings of all
+others, and an end of text. Given its symbol, a word has the probability that
 its count in the training texts gives it, with one added to every count, so
-a rare word profits from what the context says about words like it. This
-keeps the tree small whatever the vocabulary. Words that are not frequent
-meet their counts in a join.
+a rare word profits from what the context says about words like it.
+
+All other contexts, whose number grows with the texts, are spread over the
+cluster: every place in the texts goes to where all places meet that share the
+shortest context not in memory, and with it all longer ones. There contexts
+are counted, judged and applied. They consist of whole words, however rare.
+Words that are not frequent meet their counts in a join.
 """
 
 from __future__ import annotations
@@ -20,17 +25,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.common import stored
-from kerbside.llm.words import LOWER, Words, blocks, split_words
+from kerbside.llm.words import LOWER, Words, blocks, mixed, split_words
 
 DEPTH = 3
 BEGINNING_BYTES = 3
-# Shares of all training tokens. Each bounds what it selects: at most 2,000 words and
-# 1,000 beginnings are symbols, each depth has at most 1,000 contexts, and at most
-# 500,000 words are looked up in memory.
+# Uses in training that a context needs before it is judged.
+CONTEXT_USES = 2
+# Places in the texts that are judged together.
+PLACES = 1_000_000
+# Shares of all training tokens. Each bounds what is held in memory: at most 2,000 words
+# and 1,000 beginnings as symbols, 1,000 contexts of each depth, and 500,000 words to look up.
 SYMBOL_WORD_SHARE = 5e-4
 SYMBOL_BEGINNING_SHARE = 1e-3
 CONTEXT_SHARE = 1e-3
@@ -83,6 +92,7 @@ class Symbols:
     words: Lookup
     beginnings: Lookup
     weights: np.ndarray
+    frequent: int  # symbols below this number, but for OTHER, stand for one word
 
     @staticmethod
     def choose(words: DataFrame, tokens: int, texts: int) -> Symbols:
@@ -97,18 +107,35 @@ class Symbols:
         other = (rest.agg(weight).first()[0] or 0) - many_weight.sum()
         first = 2 + len(one)
         return Symbols(Lookup(one, np.arange(2, first), OTHER), Lookup(many, np.arange(first, first + len(many)), OTHER),
-                       np.concatenate([[texts + 1, other + 1], one_weight, many_weight + 1]).astype(float))
+                       np.concatenate([[texts + 1, other + 1], one_weight, many_weight + 1]).astype(float), first)
+
 
-    def of(self, words: Words) -> np.ndarray:
-        known = self.words(words.hashes().view(np.int64))
-        return np.where(known == OTHER, self.beginnings(words.hashes(BEGINNING_BYTES).view(np.int64)), known).astype(np.uint16)
+class Numbers:
+    """A number for each word looked up in memory; any other word has that of its symbol.
 
+    ``symbol`` leads from numbers to symbols, ``n`` to a word's uses, and
+    ``share`` to what part of the symbol's weight belongs to the number.
+    """
 
-def _stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Symbols of texts end to end, each ending in ``END``; how many precede each in its text; the text of each."""
-    sizes = np.array([len(t.as_buffer()) // 2 for t in texts], np.int64)
-    symbols = np.frombuffer(b"".join(t.as_buffer() for t in texts), np.uint16).astype(np.int64)
-    return symbols, np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes), np.repeat(np.arange(len(sizes)), sizes)
+    def __init__(self, symbols: Symbols, word: np.ndarray, beginning: np.ndarray, n: np.ndarray) -> None:
+        size, own = len(symbols.weights), symbols.words(word)
+        more = own == OTHER
+        number = np.where(more, size - 1 + np.cumsum(more), own)
+        self.words, self.beginnings = Lookup(word, number, END), symbols.beginnings
+        self.symbol = np.concatenate([np.arange(size), symbols.beginnings(beginning[more])])
+        self.n = np.zeros(len(self.symbol), np.int64)
+        self.n[number] = n
+        weight = np.concatenate([symbols.weights, n[more] + 1.0])
+        weight[:size] -= np.bincount(self.symbol[size:], weight[size:], size)
+        self.share = weight / symbols.weights[self.symbol]
+        self.one_word = (np.arange(len(self.symbol)) < symbols.frequent) | (np.arange(len(self.symbol)) >= size)
+        self.one_word[OTHER] = False
+
+    def of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of words, and which of them were looked up."""
+        number = self.words(words.hashes().view(np.int64))
+        known = number != END
+        return np.where(known, number, self.beginnings(words.hashes(BEGINNING_BYTES).view(np.int64))).astype(np.uint32), known
 
 
 class SuffixTree:
@@ -118,7 +145,8 @@ class SuffixTree:
     last row stands for all contexts that are not known.
     """
 
-    def __init__(self, weights: np.ndarray) -> None:
+    def __init__(self, weights: np.ndarray, symbol: np.ndarray) -> None:
+        self.symbol = symbol  # of each number in the texts
         self.p = [weights / weights.sum()]
         self.longer = np.ones((2, len(weights)), np.int32)
         self.recent: list[tuple[int, ...]] = [()]  # each context's symbols, the latest first
@@ -144,7 +172,7 @@ class SuffixTree:
         self.longer, self.recent = longer, self.recent + added
 
     def learn(self, texts: DataFrame, depth: int) -> np.ndarray:
-        """Count what follows each context of ``depth`` symbols in ``texts(symbols)`` and set its distribution."""
+        """Count what follows each context of ``depth`` symbols in ``texts(numbers)`` and set its distribution."""
         contexts, width = [k for k, c in enumerate(self.recent) if len(c) == depth], self.longer.shape[1]
         first, tree = contexts[0], self
 
@@ -152,14 +180,15 @@ class SuffixTree:
             total = np.zeros(len(contexts) * width, np.int64)
             for batch in batches:
                 for at in range(0, batch.num_rows, 500):
-                    symbols, since, _ = symbol_stream(batch.column("symbols").slice(at, 500))
+                    numbers, since, _ = number_stream(batch.column("numbers").slice(at, 500))
+                    symbols = tree.symbol[numbers]
                     state, length = tree.contexts(symbols, since, depth)
                     whole = length == depth
                     total += np.bincount((state[whole] - first) * width + symbols[whole], minlength=len(total))
             code = np.flatnonzero(total)
             yield pa.RecordBatch.from_pydict({"code": code, "n": total[code]})
 
-        counts = texts.select("symbols").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+        counts = texts.select("numbers").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
         n = np.zeros(len(contexts) * width)
         n[counts.column("code").to_numpy()] = counts.column("n").to_numpy()
         n = n.reshape(len(contexts), width)
@@ -178,13 +207,13 @@ class SuffixTree:
         return state
 
     @staticmethod
-    def grow(texts: DataFrame, weights: np.ndarray) -> SuffixTree:
-        """Learn contexts from the shortest up, with one pass over ``texts(symbols)`` per length.
+    def grow(texts: DataFrame, weights: np.ndarray, symbol: np.ndarray) -> SuffixTree:
+        """Learn contexts from the shortest up, with one pass over ``texts(numbers)`` per length.
 
         A context can only be frequent if it is one without its latest
         symbol, so the counts of one length name the contexts of the next.
         """
-        tree, least = SuffixTree(weights), max(2.0, CONTEXT_SHARE * weights.sum())
+        tree, least = SuffixTree(weights, symbol), max(CONTEXT_USES, CONTEXT_SHARE * weights.sum())
         found = [(int(s),) for s in np.flatnonzero(weights >= least)]
         for depth in range(1, DEPTH + 1):
             if not found:
@@ -197,12 +226,109 @@ class SuffixTree:
         return tree
 
 
-def symbol_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Symbols of texts end to end, how many precede each in its text, and the text of each."""
+def number_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of texts' words end to end, how many precede each in its text, and the text of each."""
     texts = texts.to_pylist()
-    sizes = np.array([len(t) // 2 for t in texts], np.int64)
-    symbols = np.frombuffer(b"".join(texts), np.uint16).astype(np.int64)
-    return symbols, np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes), np.repeat(np.arange(len(sizes)), sizes)
+    sizes = np.array([len(t) // 4 for t in texts], np.int64)
+    numbers = np.frombuffer(b"".join(texts), np.uint32).astype(np.int64)
+    return numbers, np.arange(len(numbers)) - np.repeat(np.cumsum(sizes) - sizes, sizes), np.repeat(np.arange(len(sizes)), sizes)
+
+
+# What is known of a place: the words before it, the latest first; its text's row; its own
+# number; the context in memory; and how many words that context and the longest one have.
+_PLACE = [np.int64] * DEPTH + [np.int64, np.uint32, np.uint16, np.uint8, np.uint8, np.bool_]
+_PLACE_BYTES = sum(np.dtype(t).itemsize for t in _PLACE)
+
+
+def _longer(context: np.ndarray, older: np.ndarray) -> np.ndarray:
+    """The hash of each context with one older word."""
+    return mixed(context * np.uint64(0x9E3779B97F4A7C15) + older.view(np.uint64) + np.uint64(1))
+
+
+def judged(before: list[np.ndarray], word: np.ndarray, learn: np.ndarray, first: np.ndarray, last: np.ndarray, p: np.ndarray) -> np.ndarray:
+    """The probability of ``word`` at each place, given ``p`` without the contexts of more than ``first`` and up to ``last`` words.
+
+    All places that share such a context must be present. With many possible
+    next words, most of a small context's divergence is chance. So a context
+    counts only if it predicts its own uses better than its parent does when
+    each use in turn is left out of the counts.
+    """
+    p, without = p.copy(), p.copy()
+    context, at = np.zeros(len(p), np.uint64), np.arange(len(p))
+    for length, older in enumerate(before, 1):
+        context = _longer(context, older)
+        new = at[(first[at] < length) & (last[at] >= length)]
+        # Cheap and lossless: a context used often enough fills its slot that often.
+        slot = (context[new] >> np.uint64(43)).astype(np.int64)
+        new = new[np.bincount(slot, learn[new], 1 << 21)[slot] >= CONTEXT_USES]
+        _, one, pair = np.unique(_longer(context[new], word[new]), return_index=True, return_inverse=True)
+        _, group = np.unique(context[new][one], return_inverse=True)
+        n = np.bincount(pair, learn[new], len(one))
+        size, kinds = np.bincount(group, n), np.bincount(group, n > 0)
+        often = size[group[pair]] >= CONTEXT_USES
+        new, pair = new[often], pair[often]
+        group = group[pair]
+        n, size, kinds, used = n[pair], size[group], kinds[group], learn[new]
+        others = kinds - (used & (n == 1))
+        left_out = (n - used + others * without[new]) / (size - used + others)
+        better = np.bincount(group, used * np.log(left_out / without[new]))[group] > 0
+        p[new[better]] = ((n + kinds * p[new]) / (size + kinds))[better]
+        without[new[better]] = left_out[better]
+        # A longer context is used no more often than this one.
+        at = np.concatenate([at[first[at] >= length], new])
+    return p
+
+
+def context_gains(texts: DataFrame, tree: SuffixTree, numbers: Numbers, tokens: int) -> DataFrame:
+    """``(row, more)``: what contexts beyond those of ``tree`` add to the log10 probability of ``texts(row, learn, numbers, rare)``."""
+    parts = 1 + tokens // PLACES
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = np.cumsum(pc.binary_length(batch.column("numbers")).to_numpy(zero_copy_only=False)) // (4 * PLACES)
+            cuts = [0, *(np.flatnonzero(np.diff(size)) + 1), batch.num_rows]
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                some = batch.slice(a, b - a)
+                number, since, text = number_stream(some.column("numbers"))
+                state, known = tree.contexts(tree.symbol[number], since)
+                word, one = number.copy(), numbers.one_word[number]
+                word[~one] = some.column("rare").flatten().to_numpy()
+                frequent = one & (number < len(tree.p[0]))
+                first, last = np.zeros(len(word), np.uint8), np.minimum(since + 1, DEPTH).astype(np.uint8)
+                before, whole, part = [], np.ones(len(word), bool), np.zeros(len(word), np.uint64)
+                for back in range(1, DEPTH + 1):
+                    inside = since >= back
+                    before.append(np.where(inside, np.roll(word, back), END))
+                    part = np.where(whole, _longer(part, before[-1]), part)
+                    whole &= (known >= back) & (np.roll(frequent, back) | ~inside)
+                    first += whole
+                part = (part % np.uint64(parts)).astype(np.int64)
+                open_ = np.flatnonzero(first < last)
+                order = open_[np.argsort(part[open_], kind="stable")]
+                row, learn = some.column("row").to_numpy()[text], _learns(some)[text].astype(bool)
+                columns = [c[order].astype(t) for c, t in zip([*before, row, number, state, first, last, learn], _PLACE)]
+                ends = np.flatnonzero(np.diff(part[order], append=-1)) + 1
+                begins = np.concatenate([[0], ends[:-1]]).astype(np.int64) if len(ends) else ends
+                yield pa.RecordBatch.from_pydict({
+                    "part": pa.array(part[order][begins]), "places": pa.array(ends - begins), "data": pa.array(
+                        [pa.compress(b"".join(c[i:j].tobytes() for c in columns), "zstd", asbytes=True) for i, j in zip(begins, ends)], pa.binary())})
+
+    def judge(table: pa.Table) -> pa.Table:
+        found = []
+        for places, data in zip(table.column("places").to_pylist(), table.column("data").to_pylist()):
+            data, at = pa.decompress(data, places * _PLACE_BYTES, "zstd", asbytes=True), 0
+            found.append([])
+            for t in _PLACE:
+                found[-1].append(np.frombuffer(data, t, places, at))
+                at += places * np.dtype(t).itemsize
+        *before, row, number, state, first, last, learn = map(np.concatenate, zip(*found))
+        p = 10.0 ** tree.p[state, tree.symbol[number]] * numbers.share[number]
+        more = np.log10(judged(before, number.astype(np.int64), learn, first, last, p) / p)
+        row, place = np.unique(row[more != 0], return_inverse=True)
+        return pa.table({"row": row, "more": np.bincount(place, more[more != 0], len(row))})
+
+    return (texts.select("row", "learn", "numbers", "rare").mapInArrow(spread, "part long, places long, data binary")
+            .groupBy("part").applyInArrow(judge, "row long, more double"))
 
 
 def score_texts(documents: DataFrame, training: Column) -> DataFrame:
@@ -223,32 +349,31 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     total = float(tokens + kinds + 1)
     symbols = Symbols.choose(words, tokens, texts)
     common = F.col("n") >= max(1.0, LOOKED_UP_SHARE * tokens)
-    known = words.where(common).select("word", "n").toArrow()
-    counts = Lookup(known.column("word").to_numpy(), known.column("n").to_numpy(), 0)
+    known = words.where(common).select("word", "beginning", "n").toArrow()
+    numbers = Numbers(symbols, *(c.to_numpy() for c in known.columns))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for data, offsets in blocks(batch.column("text")):
                 found = split_words(LOWER[data], offsets)
-                word = found.hashes().view(np.int64)
-                n = counts(word)
-                hit, own = n > 0, symbols.of(found).tobytes()
+                number, hit = numbers.of(found)
+                n, own = numbers.n[number], number.tobytes()
                 cuts = np.searchsorted(found.text, np.arange(found.texts + 1))
                 rare = np.concatenate([[0], np.cumsum(~hit)])[cuts].astype(np.int32)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id")[done:done + found.texts], "learn": batch.column("learn")[done:done + found.texts],
                     "n_tokens": np.diff(cuts) + 1, "known": np.diff(cuts) - np.diff(rare) + (texts > 0),
                     "base": found.per_text(np.log10((n + 1) / total) * hit) + np.log10((texts + 1) / total),
-                    "rare": pa.ListArray.from_arrays(pa.array(rare), pa.array(word[~hit])),
-                    "symbols": [own[2 * a:2 * b] + bytes([END, 0]) for a, b in zip(cuts[:-1], cuts[1:])]})
+                    "rare": pa.ListArray.from_arrays(pa.array(rare), pa.array(found.hashes().view(np.int64)[~hit])),
+                    "numbers": [own[4 * a:4 * b] + bytes([END, 0, 0, 0]) for a, b in zip(cuts[:-1], cuts[1:])]})
                 done += found.texts
 
     ids = documents.schema["doc_id"].dataType.simpleString()
     read = stored(documents.mapInArrow(look_up, f"doc_id {ids}, learn boolean, n_tokens long, known long, base double, "
-                                                "rare array<long>, symbols binary")
+                                                "rare array<long>, numbers binary")
                   .withColumn("row", F.monotonically_increasing_id()), "read-texts")
-    tree = SuffixTree.grow(read.where("learn"), symbols.weights)
+    tree = SuffixTree.grow(read.where("learn"), symbols.weights, numbers.symbol)
     # What the context adds to a word's own probability.
     own = np.log10(symbols.weights / total)
 
@@ -256,14 +381,19 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     def gain(column: pa.Array) -> pa.Array:
         out = [np.zeros(0)]
         for at in range(0, len(column), 500):
-            stream, since, text = symbol_stream(column.slice(at, 500))
+            stream, since, text = number_stream(column.slice(at, 500))
+            stream = tree.symbol[stream]
             context, _ = tree.contexts(stream, since)
             out.append(np.bincount(text, tree.p[context, stream] - own[stream]))
         return pa.array(np.concatenate(out), pa.float64())
 
+    nothing = F.lit(0.0)
     rest = (read.select("row", F.explode("rare").alias("word")).join(words.where(~common).select("word", "n"), "word")
-            .groupBy("row").agg(F.count_if(F.col("n") > 0).alias("rare_known"), F.sum(F.log10((F.col("n") + 1) / total)).alias("rare_base")))
-    base = F.col("base") + F.coalesce("rare_base", F.lit(0.0))
-    return (read.select("row", "doc_id", "n_tokens", "known", "base", gain("symbols").alias("gain")).join(rest, "row", "left").select(
+            .select("row", (F.col("n") > 0).cast("long").alias("known"), F.log10((F.col("n") + 1) / total).alias("base"), nothing.alias("more"))
+            .unionByName(context_gains(read, tree, numbers, tokens).select("row", F.lit(0).cast("long").alias("known"), nothing.alias("base"), "more"))
+            .groupBy("row").agg(F.sum("known").alias("rare_known"), F.sum("base").alias("rare_base"), F.sum("more").alias("more")))
+    base = F.col("base") + F.coalesce("rare_base", nothing)
+    return (read.select("row", "doc_id", "n_tokens", "known", "base", gain("numbers").alias("gain")).join(rest, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(int(tokens)).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score")))
+        F.lit(int(tokens)).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (base + F.col("gain") + F.coalesce("more", nothing)).alias("score")))

@@ -138,6 +138,14 @@ def test_text_scores(spark, odd_texts):
     assert score_texts(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_rare_contexts_predict(spark):
+    # Made-up language of 3,000 equally rare words, each always followed by the same one.
+    word = [f"{k * 2654435761 % 2**32:08x}" for k in range(3000)]
+    texts = [(k, " ".join(word[(k * 97 + i) % 3000] for i in range(300))) for k in range(240)]
+    held_out = [r for r in score_texts(documents(spark, texts), F.col("doc_id") % 6 > 0).collect() if r.doc_id % 6 == 0]
+    assert len(held_out) == 40 and all(0.2 * r.base_score < r.score < 0 for r in held_out)
+
+
 def test_packed_ids_are_the_tokenizers(spark, odd_texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     expected = Counter((k, tuple(tokenizer.encode(t or "", add_special_tokens=False).ids + [1])) for k, t in odd_texts)
