@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm.common import key_remainder, read_table
+from kerbside.llm.common import key_remainder, read_table, stored
 from kerbside.llm.decontamination import benchmark_overlaps
 from kerbside.llm.hashed_logit import HashedLogit
 from kerbside.llm.html_text import extract_text
+from kerbside.llm.licenses import scan_licenses
 from kerbside.llm.packing import pack
 from kerbside.llm.quality import fit_quality
 from kerbside.llm.simhash import near_duplicates
@@ -16,9 +17,12 @@ from kerbside.llm.suffix_tree import score_texts
 from kerbside.llm.topk import top_k
 from kerbside.llm.toxicity import fit_toxicity
 from kerbside.llm.url_filter import filter_urls, page_outcomes
+from kerbside.llm.whitening import covariance_error, whiten
 
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "allow"),
              ("com", "/fr/", "block"), ("com", "/de/", "block")]
+# Names of licences whose every mention is counted.
+LICENSE_NAMES = ["gnu general public license", "apache license", "cc by", "mit license"]
 
 
 def page_text(spark: SparkSession, root: str) -> DataFrame:
@@ -78,3 +82,24 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with a checksum of its ids."""
     return pack(read_table(spark, root, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector along the eight leading components, a row each, with what the component explains."""
+    rows, model = whiten(read_table(spark, root, "embeddings"))
+    rows = stored(rows, "whitened")
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), F.col("deviation").cast("long").alias("deviation"),
+        "whitened", F.get(explained, F.col("place")).alias("explained"), F.lit(covariance_error(rows)).alias("identity_error"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licences of every document: where the best-known names stand, and all labels, those of reworded notices included."""
+    found = scan_licenses(read_table(spark, root, "documents"))
+    named = F.filter("found", lambda f: f["template"].isin(LICENSE_NAMES))
+    places, joined = F.flatten("named.places"), lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select("*", named.alias("named")).select(
+        "doc_id", "n_words", F.size(places).cast("long").alias("n_base"), F.array_min(places).cast("long").alias("first_word"),
+        F.array_max(places).cast("long").alias("last_word"), joined("named.label").alias("base_labels"), joined("found.label").alias("labels"),
+        F.coalesce(F.array_max("found.share"), F.lit(0.0)).alias("score"))
