@@ -111,7 +111,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     rows = vectors.select("vec_id", quantised(F.col("embedding")).alias("v"), F.col("label").cast("long").alias("label"),
                           F.coalesce(is_anchor, F.lit(False)).alias("is_anchor"))
     rows = stored(rows.where("v is not null and vec_id is not null and label is not null")
-                  .withColumn("row", F.monotonically_increasing_id()), "labelled-vectors")
+                  .select("*", F.monotonically_increasing_id().alias("row"), F.lit(0).alias("everyone")), "labelled-vectors")
     anchors, rows = rows.where("is_anchor").drop("is_anchor"), rows.drop("is_anchor")
 
     def others(asked: dict, i: int, offered: dict, score: np.ndarray) -> np.ndarray:
@@ -130,8 +130,8 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
         out = (slot == len(asked["limits"][i])) | (score < asked["lowest"][i]) | (offered["label"] == asked["label"][i])
         return np.where(out, -1, slot)
 
-    asking = anchors.select("row", "v", "label", F.lit(0).alias("team")).join(limits.withColumnRenamed("anchor", "row"), "row")
-    found = _search(asking, rows.withColumn("team", F.lit(0)), negatives, by_limit)
+    asking = anchors.select("row", "v", "label", F.col("everyone").alias("team")).join(limits.withColumnRenamed("anchor", "row"), "row")
+    found = _search(asking, rows.withColumnRenamed("everyone", "team"), negatives, by_limit)
     # All slots of an anchor in falling order: a window's answer begins where its upper limit does.
     falling = found.groupBy("anchor").agg(F.sort_array(F.collect_list(F.struct("score", -F.col("vec_id"))), asc=False).alias("found"))
     fits = F.filter("found", lambda x: (x["score"] <= F.col("upper")) & (x["score"] >= F.col("lower")))

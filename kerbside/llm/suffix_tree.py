@@ -99,10 +99,10 @@ class Symbols:
         """Pick symbols from ``words(word, beginning, n)``; a word weighs its count and one, as does one unseen word per beginning."""
         weight = F.sum(F.when(F.col("n") > 0, F.col("n") + 1).otherwise(0)).alias("weight")
         frequent = F.col("n") >= max(1.0, SYMBOL_WORD_SHARE * tokens)
-        one = words.where(frequent).select("word", (F.col("n") + 1).alias("weight")).orderBy("word").toArrow()
+        one = words.where(frequent).select("word", (F.col("n") + 1).alias("weight")).orderBy(F.desc("weight"), "word").toArrow()
         rest = words.where(~frequent)
         many = rest.groupBy("beginning").agg(weight).where(F.col("weight") >= max(1.0, SYMBOL_BEGINNING_SHARE * tokens))
-        many = many.orderBy("beginning").toArrow()
+        many = many.orderBy(F.desc("weight"), "beginning").toArrow()
         one, one_weight, many, many_weight = (t.column(i).to_numpy() for t in (one, many) for i in (0, 1))
         other = (rest.agg(weight).first()[0] or 0) - many_weight.sum()
         first = 2 + len(one)
@@ -153,11 +153,15 @@ class SuffixTree:
 
     def contexts(self, symbols: np.ndarray, since: np.ndarray, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
         """The longest known context before each place, and its length; an end of text stands before each text."""
+        older = [np.where(since >= back, np.roll(symbols, back), END) for back in range(1, depth + 1)]
+        return self.follow(older, since)
+
+    def follow(self, older: list[np.ndarray], since: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same from the symbols before each place, the latest first, of which ``since`` lie in its text."""
         none = len(self.longer) - 1
-        state, best, length = (np.zeros(len(symbols), np.int64) for _ in range(3))
-        for back in range(1, depth + 1):
-            older = np.where(since >= back, np.roll(symbols, back), END)
-            state = np.where(since >= back - 1, self.longer[state, older], none)
+        state, best, length = (np.zeros(len(since), np.int64) for _ in range(3))
+        for back, symbol in enumerate(older):
+            state = np.where(since >= back, self.longer[state, symbol], none)
             best, length = np.where(state < none, state, best), length + (state < none)
         return best, length
 
@@ -234,10 +238,27 @@ def number_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return numbers, np.arange(len(numbers)) - np.repeat(np.cumsum(sizes) - sizes, sizes), np.repeat(np.arange(len(sizes)), sizes)
 
 
-# What is known of a place: the words before it, the latest first; its text's row; its own
-# number; the context in memory; and how many words that context and the longest one have.
-_PLACE = [np.int64] * DEPTH + [np.int64, np.uint32, np.uint16, np.uint8, np.uint8, np.bool_]
-_PLACE_BYTES = sum(np.dtype(t).itemsize for t in _PLACE)
+# A word in a context is its number, if it was looked up or stands for itself; any other word has
+# its symbol's number and bits of its hash above these.
+NUMBER_BITS = 20
+# Bytes sent of each word before a place, of its own number, and of its text's row since the place before.
+_SENT = [7] * DEPTH + [3, 8]
+
+
+def _planes(values: np.ndarray, size: int) -> bytes:
+    """The low ``size`` bytes of each value, all first bytes first: most bytes are alike there, and so compress well."""
+    return np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :size].T).tobytes()
+
+
+def _values(data: bytes, count: int) -> list[np.ndarray]:
+    """The values of ``count`` places from the planes of all their columns."""
+    planes, out, at = np.frombuffer(data, np.uint8).reshape(-1, count), [], 0
+    for size in _SENT:
+        value = np.zeros((count, 8), np.uint8)
+        value[:, :size] = planes[at:at + size].T
+        out.append(value.view("<i8")[:, 0])
+        at += size
+    return out
 
 
 def _longer(context: np.ndarray, older: np.ndarray) -> np.ndarray:
@@ -282,6 +303,19 @@ def judged(before: list[np.ndarray], word: np.ndarray, learn: np.ndarray, first:
 def context_gains(texts: DataFrame, tree: SuffixTree, numbers: Numbers, tokens: int) -> DataFrame:
     """``(row, more)``: what contexts beyond those of ``tree`` add to the log10 probability of ``texts(row, learn, numbers, rare)``."""
     parts = 1 + tokens // PLACES
+    alone = numbers.one_word & (np.arange(len(numbers.one_word)) < len(tree.p[0]))
+
+    def place_in_tree(before: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Of each place: the context in memory, how many words it and the longest context have, and the hash of the shortest not in memory."""
+        number = [b & ((1 << NUMBER_BITS) - 1) for b in before]
+        since = sum((b != END).astype(np.int64) for b in before)
+        state, known = tree.follow([tree.symbol[n] for n in number], since)
+        first, whole, context = np.zeros(len(since), np.int64), np.ones(len(since), bool), np.zeros(len(since), np.uint64)
+        for back, (b, n) in enumerate(zip(before, number), 1):
+            context = np.where(whole, _longer(context, b), context)
+            whole &= (known >= back) & (alone[n] | (b == END))
+            first += whole
+        return state, first, np.minimum(since + 1, DEPTH), context
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -290,40 +324,34 @@ def context_gains(texts: DataFrame, tree: SuffixTree, numbers: Numbers, tokens:
             for a, b in zip(cuts[:-1], cuts[1:]):
                 some = batch.slice(a, b - a)
                 number, since, text = number_stream(some.column("numbers"))
-                state, known = tree.contexts(tree.symbol[number], since)
-                word, one = number.copy(), numbers.one_word[number]
-                word[~one] = some.column("rare").flatten().to_numpy()
-                frequent = one & (number < len(tree.p[0]))
-                first, last = np.zeros(len(word), np.uint8), np.minimum(since + 1, DEPTH).astype(np.uint8)
-                before, whole, part = [], np.ones(len(word), bool), np.zeros(len(word), np.uint64)
-                for back in range(1, DEPTH + 1):
-                    inside = since >= back
-                    before.append(np.where(inside, np.roll(word, back), END))
-                    part = np.where(whole, _longer(part, before[-1]), part)
-                    whole &= (known >= back) & (np.roll(frequent, back) | ~inside)
-                    first += whole
-                part = (part % np.uint64(parts)).astype(np.int64)
+                word, rare = number.copy(), some.column("rare").flatten().to_numpy()
+                word[~numbers.one_word[number]] |= ((rare.view(np.uint64) >> np.uint64(28)) << np.uint64(NUMBER_BITS)).astype(np.int64)
+                before = [np.where(since >= back, np.roll(word, back), END) for back in range(1, DEPTH + 1)]
+                _, first, last, context = place_in_tree(before)
+                part = (context % np.uint64(parts)).astype(np.int64)
                 open_ = np.flatnonzero(first < last)
                 order = open_[np.argsort(part[open_], kind="stable")]
-                row, learn = some.column("row").to_numpy()[text], _learns(some)[text].astype(bool)
-                columns = [c[order].astype(t) for c, t in zip([*before, row, number, state, first, last, learn], _PLACE)]
+                row = (2 * some.column("row").to_numpy() + _learns(some))[text]
+                columns = [c[order] for c in (*before, number, row)]
                 ends = np.flatnonzero(np.diff(part[order], append=-1)) + 1
                 begins = np.concatenate([[0], ends[:-1]]).astype(np.int64) if len(ends) else ends
-                yield pa.RecordBatch.from_pydict({
-                    "part": pa.array(part[order][begins]), "places": pa.array(ends - begins), "data": pa.array(
-                        [pa.compress(b"".join(c[i:j].tobytes() for c in columns), "zstd", asbytes=True) for i, j in zip(begins, ends)], pa.binary())})
+                data = []
+                for i, j in zip(begins, ends):
+                    *words, row = (c[i:j] for c in columns)
+                    planes = [_planes(c, k) for c, k in zip([*words, np.diff(row, prepend=0)], _SENT)]
+                    data.append(pa.compress(b"".join(planes), "zstd", asbytes=True))
+                yield pa.RecordBatch.from_pydict({"part": pa.array(part[order][begins]), "places": pa.array(ends - begins), "data": pa.array(data, pa.binary())})
 
     def judge(table: pa.Table) -> pa.Table:
         found = []
         for places, data in zip(table.column("places").to_pylist(), table.column("data").to_pylist()):
-            data, at = pa.decompress(data, places * _PLACE_BYTES, "zstd", asbytes=True), 0
-            found.append([])
-            for t in _PLACE:
-                found[-1].append(np.frombuffer(data, t, places, at))
-                at += places * np.dtype(t).itemsize
-        *before, row, number, state, first, last, learn = map(np.concatenate, zip(*found))
+            found.append(_values(pa.decompress(data, places * sum(_SENT), "zstd", asbytes=True), places))
+            found[-1][-1] = np.cumsum(found[-1][-1])
+        *before, number, row = map(np.concatenate, zip(*found))
+        row, learn = row >> 1, row % 2 > 0
+        state, first, last, _ = place_in_tree(before)
         p = 10.0 ** tree.p[state, tree.symbol[number]] * numbers.share[number]
-        more = np.log10(judged(before, number.astype(np.int64), learn, first, last, p) / p)
+        more = np.log10(judged(before, number, learn, first, last, p) / p)
         row, place = np.unique(row[more != 0], return_inverse=True)
         return pa.table({"row": row, "more": np.bincount(place, more[more != 0], len(row))})
 
@@ -349,7 +377,7 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     total = float(tokens + kinds + 1)
     symbols = Symbols.choose(words, tokens, texts)
     common = F.col("n") >= max(1.0, LOOKED_UP_SHARE * tokens)
-    known = words.where(common).select("word", "beginning", "n").toArrow()
+    known = words.where(common).select("word", "beginning", "n").orderBy(F.desc("n"), "word").toArrow()
     numbers = Numbers(symbols, *(c.to_numpy() for c in known.columns))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
