@@ -39,11 +39,11 @@ CONTEXT_USES = 2
 # Places in the texts that are judged together.
 PLACES = 1_000_000
 # Shares of all training tokens. Each bounds what is held in memory: at most 2,000 words
-# and 1,000 beginnings as symbols, 1,000 contexts of each depth, and 500,000 words to look up.
+# and 1,000 beginnings as symbols, 1,000 contexts of each depth, and 1,000,000 words to look up.
 SYMBOL_WORD_SHARE = 5e-4
 SYMBOL_BEGINNING_SHARE = 1e-3
 CONTEXT_SHARE = 1e-3
-LOOKED_UP_SHARE = 2e-6
+LOOKED_UP_SHARE = 1e-6
 # Symbols that stand for no frequent word or beginning.
 END, OTHER = 0, 1
 
@@ -239,26 +239,43 @@ def number_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 # A word in a context is its number, if it was looked up or stands for itself; any other word has
-# its symbol's number and bits of its hash above these.
+# its symbol's number and 32 bits of its hash above these.
 NUMBER_BITS = 20
-# Bytes sent of each word before a place, of its own number, and of its text's row since the place before.
-_SENT = [7] * DEPTH + [3, 8]
 
 
 def _planes(values: np.ndarray, size: int) -> bytes:
-    """The low ``size`` bytes of each value, all first bytes first: most bytes are alike there, and so compress well."""
+    """The low ``size`` bytes of each value, all first bytes first: bytes of a kind stand together, and so compress well."""
     return np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :size].T).tobytes()
 
 
-def _values(data: bytes, count: int) -> list[np.ndarray]:
-    """The values of ``count`` places from the planes of all their columns."""
-    planes, out, at = np.frombuffer(data, np.uint8).reshape(-1, count), [], 0
-    for size in _SENT:
-        value = np.zeros((count, 8), np.uint8)
-        value[:, :size] = planes[at:at + size].T
-        out.append(value.view("<i8")[:, 0])
-        at += size
-    return out
+class Places:
+    """Places as bytes: the words before each, the latest first, its own number and its text's row."""
+
+    def __init__(self, one_word: np.ndarray) -> None:
+        self.one_word = one_word
+
+    def pack(self, before: list[np.ndarray], number: np.ndarray, row: np.ndarray) -> bytes:
+        low = [b & ((1 << NUMBER_BITS) - 1) for b in before]
+        # A number tells whether a hash belongs to it, so hashes are sent for those words only.
+        hashes = [_planes(b[~self.one_word[n]] >> NUMBER_BITS, 4) for b, n in zip(before, low)]
+        return b"".join([*[_planes(n, 3) for n in low], _planes(number, 3), _planes(np.diff(row, prepend=0), 8), *hashes])
+
+    def unpack(self, data: bytes, count: int) -> list[np.ndarray]:
+        at = 0
+
+        def values(size: int, count: int) -> np.ndarray:
+            nonlocal at
+            out = np.zeros((count, 8), np.uint8)
+            out[:, :size] = np.frombuffer(data, np.uint8, size * count, at).reshape(size, count).T
+            at += size * count
+            return out.view("<i8")[:, 0]
+
+        *before, number = [values(3, count) for _ in range(DEPTH + 1)]
+        row = np.cumsum(values(8, count))
+        for b in before:
+            hashed = ~self.one_word[b]
+            b[hashed] |= values(4, np.count_nonzero(hashed)) << NUMBER_BITS
+        return [*before, number, row]
 
 
 def _longer(context: np.ndarray, older: np.ndarray) -> np.ndarray:
@@ -303,6 +320,7 @@ def judged(before: list[np.ndarray], word: np.ndarray, learn: np.ndarray, first:
 def context_gains(texts: DataFrame, tree: SuffixTree, numbers: Numbers, tokens: int) -> DataFrame:
     """``(row, more)``: what contexts beyond those of ``tree`` add to the log10 probability of ``texts(row, learn, numbers, rare)``."""
     parts = 1 + tokens // PLACES
+    places = Places(numbers.one_word)
     alone = numbers.one_word & (np.arange(len(numbers.one_word)) < len(tree.p[0]))
 
     def place_in_tree(before: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -325,7 +343,7 @@ def context_gains(texts: DataFrame, tree: SuffixTree, numbers: Numbers, tokens:
                 some = batch.slice(a, b - a)
                 number, since, text = number_stream(some.column("numbers"))
                 word, rare = number.copy(), some.column("rare").flatten().to_numpy()
-                word[~numbers.one_word[number]] |= ((rare.view(np.uint64) >> np.uint64(28)) << np.uint64(NUMBER_BITS)).astype(np.int64)
+                word[~numbers.one_word[number]] |= ((rare.view(np.uint64) >> np.uint64(32)) << np.uint64(NUMBER_BITS)).astype(np.int64)
                 before = [np.where(since >= back, np.roll(word, back), END) for back in range(1, DEPTH + 1)]
                 _, first, last, context = place_in_tree(before)
                 part = (context % np.uint64(parts)).astype(np.int64)
@@ -335,18 +353,14 @@ def context_gains(texts: DataFrame, tree: SuffixTree, numbers: Numbers, tokens:
                 columns = [c[order] for c in (*before, number, row)]
                 ends = np.flatnonzero(np.diff(part[order], append=-1)) + 1
                 begins = np.concatenate([[0], ends[:-1]]).astype(np.int64) if len(ends) else ends
-                data = []
-                for i, j in zip(begins, ends):
-                    *words, row = (c[i:j] for c in columns)
-                    planes = [_planes(c, k) for c, k in zip([*words, np.diff(row, prepend=0)], _SENT)]
-                    data.append(pa.compress(b"".join(planes), "zstd", asbytes=True))
-                yield pa.RecordBatch.from_pydict({"part": pa.array(part[order][begins]), "places": pa.array(ends - begins), "data": pa.array(data, pa.binary())})
+                packed = [places.pack([c[i:j] for c in columns[:DEPTH]], *(c[i:j] for c in columns[DEPTH:])) for i, j in zip(begins, ends)]
+                yield pa.RecordBatch.from_pydict({
+                    "part": pa.array(part[order][begins]), "places": pa.array(ends - begins), "bytes": pa.array([len(d) for d in packed], pa.int64()),
+                    "data": pa.array([pa.compress(d, "zstd", asbytes=True) for d in packed], pa.binary())})
 
     def judge(table: pa.Table) -> pa.Table:
-        found = []
-        for places, data in zip(table.column("places").to_pylist(), table.column("data").to_pylist()):
-            found.append(_values(pa.decompress(data, places * sum(_SENT), "zstd", asbytes=True), places))
-            found[-1][-1] = np.cumsum(found[-1][-1])
+        found = [places.unpack(pa.decompress(data, size, "zstd", asbytes=True), count)
+                 for count, size, data in zip(*(table.column(c).to_pylist() for c in ("places", "bytes", "data")))]
         *before, number, row = map(np.concatenate, zip(*found))
         row, learn = row >> 1, row % 2 > 0
         state, first, last, _ = place_in_tree(before)
@@ -355,7 +369,7 @@ def context_gains(texts: DataFrame, tree: SuffixTree, numbers: Numbers, tokens:
         row, place = np.unique(row[more != 0], return_inverse=True)
         return pa.table({"row": row, "more": np.bincount(place, more[more != 0], len(row))})
 
-    return (texts.select("row", "learn", "numbers", "rare").mapInArrow(spread, "part long, places long, data binary")
+    return (texts.select("row", "learn", "numbers", "rare").mapInArrow(spread, "part long, places long, bytes long, data binary")
             .groupBy("part").applyInArrow(judge, "row long, more double"))
 
 
