@@ -278,6 +278,20 @@ class Places:
         return [*before, number, row]
 
 
+class Gains:
+    """What a part adds to each text of a block, as bytes: the texts' rows and the sums, rounded to single precision."""
+
+    def pack(self, row: np.ndarray, more: np.ndarray) -> tuple[int, bytes]:
+        row, place = np.unique(row[more != 0], return_inverse=True)
+        sums = np.bincount(place, more[more != 0], len(row)).astype("<f4")
+        return len(row), pa.compress(_planes(np.diff(row, prepend=0), 8) + _planes(sums.view("<i4"), 4), "zstd", asbytes=True)
+
+    def unpack(self, data: bytes, count: int) -> tuple[np.ndarray, np.ndarray]:
+        planes = np.frombuffer(pa.decompress(data, 12 * count, "zstd", asbytes=True), np.uint8).reshape(12, count)
+        row, sums = (np.ascontiguousarray(p.T) for p in (planes[:8], planes[8:]))
+        return np.cumsum(row.view("<i8")[:, 0]), sums.view("<f4")[:, 0].astype(float)
+
+
 def _longer(context: np.ndarray, older: np.ndarray) -> np.ndarray:
     """The hash of each context with one older word."""
     return mixed(context * np.uint64(0x9E3779B97F4A7C15) + older.view(np.uint64) + np.uint64(1))
@@ -320,7 +334,7 @@ def judged(before: list[np.ndarray], word: np.ndarray, learn: np.ndarray, first:
 def context_gains(texts: DataFrame, tree: SuffixTree, numbers: Numbers, tokens: int) -> DataFrame:
     """``(row, more)``: what contexts beyond those of ``tree`` add to the log10 probability of ``texts(row, learn, numbers, rare)``."""
     parts = 1 + tokens // PLACES
-    places = Places(numbers.one_word)
+    places, gains = Places(numbers.one_word), Gains()
     alone = numbers.one_word & (np.arange(len(numbers.one_word)) < len(tree.p[0]))
 
     def place_in_tree(before: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -355,7 +369,8 @@ def context_gains(texts: DataFrame, tree: SuffixTree, numbers: Numbers, tokens:
                 begins = np.concatenate([[0], ends[:-1]]).astype(np.int64) if len(ends) else ends
                 packed = [places.pack([c[i:j] for c in columns[:DEPTH]], *(c[i:j] for c in columns[DEPTH:])) for i, j in zip(begins, ends)]
                 yield pa.RecordBatch.from_pydict({
-                    "part": pa.array(part[order][begins]), "places": pa.array(ends - begins), "bytes": pa.array([len(d) for d in packed], pa.int64()),
+                    "part": pa.array(part[order][begins]), "block": pa.array(np.full(len(begins), some.column("row")[0].as_py())),
+                    "places": pa.array(ends - begins), "bytes": pa.array([len(d) for d in packed], pa.int64()),
                     "data": pa.array([pa.compress(d, "zstd", asbytes=True) for d in packed], pa.binary())})
 
     def judge(table: pa.Table) -> pa.Table:
@@ -366,11 +381,20 @@ def context_gains(texts: DataFrame, tree: SuffixTree, numbers: Numbers, tokens:
         state, first, last, _ = place_in_tree(before)
         p = 10.0 ** tree.p[state, tree.symbol[number]] * numbers.share[number]
         more = np.log10(judged(before, number, learn, first, last, p) / p)
-        row, place = np.unique(row[more != 0], return_inverse=True)
-        return pa.table({"row": row, "more": np.bincount(place, more[more != 0], len(row))})
-
-    return (texts.select("row", "learn", "numbers", "rare").mapInArrow(spread, "part long, places long, bytes long, data binary")
-            .groupBy("part").applyInArrow(judge, "row long, more double"))
+        ends = np.cumsum(table.column("places").to_numpy())
+        answers = [gains.pack(row[i:j], more[i:j]) for i, j in zip([0, *ends[:-1]], ends)]
+        return pa.table({"block": table.column("block"), "rows": pa.array([n for n, _ in answers], pa.int64()),
+                         "data": pa.array([d for _, d in answers], pa.binary())})
+
+    def together(table: pa.Table) -> pa.Table:
+        row, more = map(np.concatenate, zip(*[gains.unpack(d, n) for n, d in zip(*(table.column(c).to_pylist() for c in ("rows", "data")))]))
+        row, place = np.unique(row, return_inverse=True)
+        return pa.table({"row": row, "more": np.bincount(place, more, len(row))})
+
+    # Answers go back by the block of texts that asked, as each text has places in many parts.
+    return (texts.select("row", "learn", "numbers", "rare").mapInArrow(spread, "part long, block long, places long, bytes long, data binary")
+            .groupBy("part").applyInArrow(judge, "block long, rows long, data binary")
+            .groupBy("block").applyInArrow(together, "row long, more double"))
 
 
 def score_texts(documents: DataFrame, training: Column) -> DataFrame:
