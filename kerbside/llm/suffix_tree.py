@@ -52,6 +52,11 @@ def _learns(batch: pa.RecordBatch) -> np.ndarray:
     return batch.column("learn").to_numpy(zero_copy_only=False)
 
 
+def _beginnings(words: Words) -> np.ndarray:
+    """A 32-bit hash of each word's beginning; there are too few beginnings to need more."""
+    return (words.hashes(BEGINNING_BYTES) >> np.uint64(32)).astype(np.int64)
+
+
 def vocabulary(documents: DataFrame) -> DataFrame:
     """``(word, beginning, n)``: every distinct word, by hash, of ``documents(text, learn)`` and its uses where ``learn`` holds."""
 
@@ -61,12 +66,12 @@ def vocabulary(documents: DataFrame) -> DataFrame:
             for data, offsets in blocks(batch.column("text")):
                 words = split_words(LOWER[data], offsets)
                 word, first, place = np.unique(words.hashes(), return_index=True, return_inverse=True)
-                found.append((word, words.hashes(BEGINNING_BYTES)[first], np.bincount(place, learn[done + words.text], len(word))))
+                found.append((word, _beginnings(words)[first], np.bincount(place, learn[done + words.text], len(word))))
                 done += words.texts
             if found:
                 word, beginning, n = map(np.concatenate, zip(*found))
                 word, first, place = np.unique(word, return_index=True, return_inverse=True)
-                yield pa.RecordBatch.from_pydict({"word": word.view(np.int64), "beginning": beginning[first].view(np.int64),
+                yield pa.RecordBatch.from_pydict({"word": word.view(np.int64), "beginning": beginning[first],
                                                   "n": np.bincount(place, n, len(word)).astype(np.int64)})
 
     return documents.mapInArrow(count, "word long, beginning long, n long").groupBy("word", "beginning").agg(F.sum("n").alias("n"))
@@ -135,7 +140,7 @@ class Numbers:
         """Numbers of words, and which of them were looked up."""
         number = self.words(words.hashes().view(np.int64))
         known = number != END
-        return np.where(known, number, self.beginnings(words.hashes(BEGINNING_BYTES).view(np.int64))).astype(np.uint32), known
+        return np.where(known, number, self.beginnings(_beginnings(words))).astype(np.uint32), known
 
 
 class SuffixTree:
