@@ -15,6 +15,8 @@ strategy (sort-merge, or a broadcast chosen by adaptive execution).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,19 +24,21 @@ BUCKET_WIDTH = 1 << 20
 
 
 def rank_by_key(df: DataFrame, key: str, rank_col: str = "rank",
-                width: int = BUCKET_WIDTH) -> DataFrame:
+                width: int = BUCKET_WIDTH, by: Sequence[str] = ()) -> DataFrame:
     """Add ``rank_col``: 1-based position of ``key`` in ascending order.
 
-    ``key`` must be a non-null long that is unique within ``df``.
+    ``key`` must be a non-null long that is unique within ``df``. With
+    non-null columns ``by``, every combination of their values is numbered
+    on its own, and ``key`` need only be unique within it.
     """
     bucket = "__rank_bucket"
     tagged = df.withColumn(bucket, F.floor(F.col(key) / F.lit(width)).cast("long"))
-    counts = tagged.groupBy(bucket).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    counts = tagged.groupBy(*by, bucket).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*by).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        bucket, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    within = Window.partitionBy(bucket).orderBy(key)
-    return (tagged.join(offsets, bucket)
+        *by, bucket, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    within = Window.partitionBy(*by, bucket).orderBy(key)
+    return (tagged.join(offsets, [*by, bucket])
             .withColumn(rank_col, (F.col("__offset") + F.row_number().over(within)).cast("long"))
             .drop(bucket, "__offset"))
 
