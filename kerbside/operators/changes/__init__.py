@@ -9,11 +9,11 @@ from kerbside.operators.changes.common import BatchResult
 from kerbside.operators.changes.deletions import delete_slots, delete_users, delete_vehicles
 from kerbside.operators.changes.money import issue_fines, pay_fines, settle
 from kerbside.operators.changes.rates import apply_rate_changes
-from kerbside.operators.changes.registry import register_slots, register_users, register_vehicles
+from kerbside.operators.changes.registry import register_slots, register_users, register_vehicles, resolve_vehicles
 from kerbside.operators.changes.sessions import check_out, record_entries
 
 __all__ = [
     "BatchResult", "apply_rate_changes", "book", "cancel", "check_out", "delete_slots", "delete_users",
     "delete_vehicles", "issue_fines", "pay_fines", "record_entries", "register_slots", "register_users",
-    "register_vehicles", "settle",
+    "register_vehicles", "resolve_vehicles", "settle",
 ]

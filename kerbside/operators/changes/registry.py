@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.text import empty_to_null, is_empty, key_norm, norm, password_hash
 from kerbside.functions.ranking import materialize
 from kerbside.operators.changes.common import (
-    BatchResult, exists_flag, first_failure, first_per_key, of_kind, only_if, outcome_columns,
+    BatchResult, exists_flag, first_failure, first_per_key, of_kind, only_if, only_keys, outcome_columns,
     rejects_of, table_rows, with_new_ids)
 from kerbside.sources.schemas import ROLES
 
@@ -124,3 +124,44 @@ def register_slots(requests: DataFrame, slots: DataFrame) -> BatchResult:
                           F.lit(False).alias("is_reserved"), F.col("new_floor").alias("floor_number"))
     return BatchResult(outcomes=outcomes, rejects=rejects_of(outcomes),
                        appended={"parking_slots": table_rows(new_rows, "parking_slots")})
+
+
+def resolve_vehicles(requests: DataFrame, vehicles: DataFrame, users: DataFrame) -> BatchResult:
+    """Find the vehicle each booking request means, creating those with new plates.
+
+    A given plate decides, whatever id is given besides: it means the stored
+    vehicle with the lowest id, or the one that an earlier request created,
+    unless that belongs to another user. The booking itself is not judged.
+    """
+    r = of_kind(requests, "book").select("seq", "slot_id", "user_id", "start_time", "end_time", "vehicle_id", "new_vehicle")
+    r = exists_flag(exists_flag(r, users, "user_id", "user_id", "user_ok"), vehicles, "vehicle_id", "vehicle_id", "vehicle_ok")
+    new = lambda c: empty_to_null(F.col(f"new_vehicle.{c}"))
+    r = r.withColumn("plate_key", key_norm(new("plate_number"))).withColumn("new_type", F.coalesce(new("vehicle_type"), F.lit("Car")))
+    known = only_keys(vehicles.withColumn("plate_key", key_norm("plate_number")), "plate_key", r, "plate_key")
+    known = known.groupBy("plate_key").agg(F.min(F.struct("vehicle_id", "user_id")).alias("stored"))
+    given = F.greatest(*[F.col(c).isNull() for c in ("slot_id", "user_id", "start_time", "end_time")])
+    unfit = F.greatest(*[F.coalesce(F.char_length(c) > size, F.lit(False)) for c, size in (
+        (new("plate_number"), 15), (F.col("new_type"), 20), (new("owner_name"), 50), (new("phone"), 15))])
+    r = materialize(r.join(known, "plate_key", "left").withColumn("static", first_failure([
+        (given, "missing field"), (~F.col("user_ok"), "unknown user"), (F.col("plate_key").isNull() & ~F.col("vehicle_ok"), "unknown vehicle"),
+        (F.col("stored.user_id") != F.col("user_id"), "plate registered to another user")])).withColumn("unfit", unfit))
+
+    # The first request that can create the vehicle of a new plate does.
+    creating = r.where("static is null and plate_key is not null and stored is null and not unfit")
+    creating = creating.groupBy("plate_key").agg(F.min_by(F.struct("seq", "user_id"), "seq").alias("creator")).select("plate_key", "creator.*")
+    creating = materialize(with_new_ids(creating, vehicles, "vehicle_id", "created_id")).select(
+        "plate_key", F.col("seq").alias("creator_seq"), F.col("user_id").alias("creator_user"), "created_id")
+    r = r.join(creating, "plate_key", "left")
+    new_plate = F.col("plate_key").isNotNull() & F.col("stored").isNull()
+    why = F.coalesce("static", F.when(new_plate, first_failure([
+        (F.col("creator_seq").isNull() | (F.col("creator_seq") > F.col("seq")), "text too long"),
+        (F.col("creator_user") != F.col("user_id"), "plate registered to another user")])))
+    r = materialize(r.withColumn("why", why).withColumn("created", F.coalesce(F.col("creator_seq") == F.col("seq"), F.lit(False))))
+    ok = F.col("why").isNull()
+    outcomes = r.select("seq", F.when(~ok, "rejected").when(F.col("created"), "created").otherwise("found").alias("outcome"),
+                        F.when(ok, F.coalesce("stored.vehicle_id", "created_id", "vehicle_id")).alias("vehicle_id"))
+    rows = r.where(ok & F.col("created")).select(
+        F.col("created_id").alias("vehicle_id"), new("plate_number").alias("plate_number"), F.col("new_type").alias("vehicle_type"),
+        new("owner_name").alias("owner_name"), new("phone").alias("phone"), "user_id")
+    return BatchResult(outcomes=outcomes, rejects=r.where(~ok).select("seq", F.col("why").alias("reason")),
+                       appended={"vehicles": table_rows(rows, "vehicles")})

@@ -112,6 +112,12 @@ def vehicle_registration_batch(spark: SparkSession, root: str, out_dir: str | No
     return write_batch(spark, CH.register_vehicles(t.api_requests, t.vehicles, t.users), "vehicles-added", out_dir)
 
 
+def resolve_vehicles(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Find the vehicle that each booking request means, and create those with new plates."""
+    t = TableSet(spark, root)
+    return write_batch(spark, CH.resolve_vehicles(t.api_requests, t.vehicles, t.users), "vehicles-resolved", out_dir)
+
+
 def slot_registration_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Create Available slots: a new slot number; a missing or zero floor is 1."""
     t = TableSet(spark, root)
