@@ -39,11 +39,11 @@ CONTEXT_USES = 2
 # Places in the texts that are judged together.
 PLACES = 1_000_000
 # Shares of all training tokens. Each bounds what is held in memory: at most 2,000 words
-# and 1,000 beginnings as symbols, 1,000 contexts of each depth, and 1,000,000 words to look up.
+# and 1,000 beginnings as symbols, 1,000 contexts of each depth, and 2,000,000 words to look up.
 SYMBOL_WORD_SHARE = 5e-4
 SYMBOL_BEGINNING_SHARE = 1e-3
 CONTEXT_SHARE = 1e-3
-LOOKED_UP_SHARE = 1e-6
+LOOKED_UP_SHARE = 5e-7
 # Symbols that stand for no frequent word or beginning.
 END, OTHER = 0, 1
 
@@ -245,7 +245,7 @@ def number_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 # A word in a context is its number, if it was looked up or stands for itself; any other word has
 # its symbol's number and 32 bits of its hash above these.
-NUMBER_BITS = 20
+NUMBER_BITS = 21
 
 
 def _planes(values: np.ndarray, size: int) -> bytes:
