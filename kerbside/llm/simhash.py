@@ -113,7 +113,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     names no component unless all ids of its component are null. Other
     columns are ignored.
     """
-    prints = stored(documents.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")), "simhash")
+    return _grouped(documents, shingle_words).drop("text_hash")
+
+
+def _grouped(documents: DataFrame, shingle_words: int) -> DataFrame:
+    """``near_duplicates`` with a hash of each text."""
+    prints = stored(documents.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                                     fingerprint(F.col("text"), shingle_words).alias("fingerprint")), "simhash")
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     groups = components(close_fingerprints(nodes.select("fingerprint")))
     named = nodes.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
@@ -121,16 +127,18 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     named = stored(named, "simhash-names")
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     named = named.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", "text_hash")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest ``doc_id``.
 
     Columns are those of ``documents``. Rows that repeat an id and its text
-    count as one document. Documents without an id cannot be named as a
+    count as one document; other texts under a repeated id are documents of
+    their own. Documents without an id cannot be named as a
     group's representative and stay, repeated texts among them once.
     """
-    found = near_duplicates(documents, shingle_words)
-    extra = found.where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    found = _grouped(documents, shingle_words)
+    extra = found.where("doc_id != component_id").select(F.col("doc_id").alias("extra_id"), F.col("text_hash").alias("extra_hash")).distinct()
+    same = (documents["doc_id"] == extra["extra_id"]) & (F.xxhash64(documents["text"]) == extra["extra_hash"])
+    return documents.join(extra, same, "left_anti").dropDuplicates(["doc_id", "text"])

@@ -67,6 +67,11 @@ def test_fingerprints_and_groups_match_all_pairs(spark, odd_texts):
     assert Counter(r.doc_id for r in kept.collect()) == Counter({v for v in least.values() if v is not None} | {None})
 
 
+def test_other_texts_under_a_repeated_id_stay(spark):
+    texts = [(1, prose(1)), (5, prose(1)), (5, prose(2))]
+    assert sorted((r.doc_id, r.text) for r in drop_near_duplicates(documents(spark, texts)).collect()) == [texts[0], texts[2]]
+
+
 def test_benchmark_passages_survive_replaced_words(spark):
     item = [f"w{k}" for k in range(30)]
     changed = [w if k % 8 else "other" for k, w in enumerate(item)]
