@@ -19,8 +19,8 @@ from kerbside.llm.toxicity import fit_toxicity
 from kerbside.llm.url_filter import filter_urls, page_outcomes
 from kerbside.llm.whitening import covariance_error, whiten
 
-URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "allow"),
-             ("com", "/fr/", "block"), ("com", "/de/", "block")]
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 # Names of licences whose every mention is counted.
 LICENSE_NAMES = ["gnu general public license", "apache license", "cc by", "mit license"]
 

@@ -6,6 +6,7 @@ Results are held against plain versions written here, exact round trips or held-
 from __future__ import annotations
 
 import os
+import tempfile
 from collections import Counter
 from math import isclose, log10
 
@@ -20,6 +21,7 @@ from kerbside.llm.decontamination import benchmark_overlaps, drop_contaminated
 from kerbside.llm.html_text import extract_text, visible_text
 from kerbside.llm.packing import VOCABULARY_FILE, pack
 from kerbside.llm.quality import fit_quality
+from kerbside.llm.queries import page_verdicts
 from kerbside.llm.simhash import drop_near_duplicates, near_duplicates, text_fingerprint
 from kerbside.llm.suffix_tree import score_texts
 from kerbside.llm.topk import top_k
@@ -190,6 +192,15 @@ def test_urls(spark):
                    7: ("notb.org", "/y", "org/", "allow")}
 
 
+def test_verdicts_of_the_url_rules(spark):
+    expected = {"http://a.org/en/2": ("org/", "allow"), "http://example.org/es/1": ("example.org/es/", "block"), "http://www.example.org/en/12": ("example.org/en/1", "block"),
+                "http://a.com/fr/1": ("com/fr/", "allow"), "http://a.com/de/1": ("com/de/", "block"), "http://a.net/de/1": (None, "allow")}
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([(k, url, "<p>text</p>") for k, url in enumerate(expected)], "page_id long, url string, html string").write.parquet(f"{folder}/pages.parquet")
+    got = {r.page_id: (r.rule, r.verdict) for r in page_verdicts(spark, folder).collect()}
+    assert got == dict(enumerate(expected.values()))
+
+
 @pytest.mark.parametrize("source, text", [
     (None, ""), ("", ""), ("a < b &amp; c", "a < b & c"), ("<p>one<p>two<br>three</div>", "one\n\ntwo\nthree"),
     ("<ul><li>a<li>b<ol><li>c</ol></ul>", "- a\n- b\n  1. c"), ("x<script>var a='</p>'</script><b hidden>y</b><i style='display:none'>z</i>w", "xw"),
