@@ -65,7 +65,8 @@ def _search(anchors: DataFrame, candidates: DataFrame, k: int,
     """
     asking = _blocks(anchors, ANCHOR_BLOCK, "anchors").drop("part").join(_parts(candidates, CANDIDATE_BLOCK), "team", "left")
     asking = asking.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1)))
-    pairs = asking.join(_blocks(candidates, CANDIDATE_BLOCK, "candidates"), ["team", "part"]).select("anchors", "candidates")
+    # The copies outgrow any one machine, which the planner cannot foresee, so they must not be broadcast.
+    pairs = asking.hint("merge").join(_blocks(candidates, CANDIDATE_BLOCK, "candidates"), ["team", "part"]).select("anchors", "candidates")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

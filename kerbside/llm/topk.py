@@ -98,9 +98,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         block = F.pmod(F.xxhash64("vec_id"), F.lit(count)).alias(key)
         return rows.select(block, F.struct("vec_id", "v").alias("row")).groupBy(key).agg(F.collect_list("row").alias(key + "_rows"))
 
-    # Each query block is copied to every candidate block, and the two meet there.
+    # Each query block is copied to every candidate block, and the two meet there. The copies outgrow
+    # any one machine, which the planner cannot foresee, so they must not be broadcast.
     queries = packed(usable.where("is_query"), "pack", packs).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    pairs = queries.join(packed(usable, "part", groups), "part").select("pack_rows", "part_rows")
+    pairs = queries.hint("merge").join(packed(usable, "part", groups), "part").select("pack_rows", "part_rows")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.llm import hard_negatives as HN
+from kerbside.llm.common import stored
 from kerbside.llm.hard_negatives import hard_negatives
+from kerbside.llm.topk import top_k
 from kerbside.llm.whitening import OFFSET, SCALE, covariance_error, leading_eigenvectors, whiten
 
 NAN, INF = float("nan"), float("inf")
@@ -42,6 +44,15 @@ def test_negatives_match_a_plain_search(spark, monkeypatch, block):
     assert hard_negatives(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_copies_of_queries_are_not_broadcast(spark, capsys):
+    frame = spark.createDataFrame([(k, [float(k % 7), 1.0], k % 2) for k in range(60)], "vec_id long, embedding array<float>, label int")
+    top_k(frame, F.col("vec_id") % 50 == 0).explain()
+    rows = stored(frame.select(F.col("vec_id").alias("row"), "vec_id", F.col("embedding").alias("v"), F.col("label").alias("team")), "rows")
+    HN._search(rows, rows, 5, None).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("MapInArrow") == plans.count("SortMergeJoin") == 2
+
+
 @pytest.mark.parametrize("rows, size", [(400, 30), (5, 12), (300, 3), (900, 120)])
 def test_eigenvectors_match_a_dense_solver(rows, size):
     x = np.random.default_rng(rows).normal(size=(rows, size))
