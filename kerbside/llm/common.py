@@ -1,4 +1,4 @@
-"""Table access, stored intermediates and labelled samples shared by the operators."""
+"""Table access, stored intermediates and labelled texts shared by the operators."""
 
 from __future__ import annotations
 
@@ -29,20 +29,23 @@ def key_remainder(key: str, modulus: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % modulus
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_rows: int,
-                    held_out: Column | None = None) -> DataFrame:
-    """About ``max_rows`` labelled documents as ``(text, label)``, chosen by a hash of their id.
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, held_out: Column | None = None,
+                   part_rows: int = 20_000) -> DataFrame:
+    """Every labelled document as ``(text, label)``, dealt by id into parts of about ``part_rows``.
 
-    ``held_out`` is a condition on ``doc_id`` whose rows never enter the
-    sample. Repeated labels of one document count once, the highest value
-    winning; rows without an id, a text or a label take no part.
+    ``held_out`` is a condition on ``doc_id`` whose rows are left out.
+    Repeated labels of one document count once, the highest value winning;
+    rows without an id, a text or a label take no part.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
     if held_out is not None:
         known = known.where(~held_out)
     known = known.groupBy("doc_id").agg(F.max(label).cast("double").alias("label"))
-    share = min(1.0, max_rows / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    # The share above bounds the chosen ids, so that they fit on every executor.
-    return (documents.select("doc_id", "text").where(F.col("text").isNotNull())
-            .join(F.broadcast(chosen), "doc_id").select("text", "label"))
+    parts = max(1, -(-known.count() // part_rows))
+    texts = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
+    if held_out is not None:
+        texts = texts.where(~held_out)
+    # Both sides are dealt alike, so the texts move once. A join has at least the session's
+    # number of partitions, which may be more than these rows can fill.
+    return (texts.repartition(parts, "doc_id").join(known.repartition(parts, "doc_id").hint("shuffle_hash"), "doc_id")
+            .coalesce(parts).sortWithinPartitions("doc_id").select("text", "label"))

@@ -1,9 +1,9 @@
 """Logistic regression over hashed features, trained with follow-the-regularised-leader updates.
 
 Every coordinate keeps its own learning rate and a threshold under which its
-weight is exactly zero, so most of the hashed space stays empty. Shards of
-the training rows are learned side by side and their weights averaged; only
-one weight vector per shard reaches the driver.
+weight is exactly zero, so most of the hashed space stays empty. Parts of
+the training rows are learned side by side. Spark averages their weights, so
+one weight per hashed index reaches the driver however many parts there are.
 """
 
 from __future__ import annotations
@@ -35,14 +35,18 @@ def in_text_order(f: Features) -> Features:
 # Turns a column of texts into the features of consecutive runs of them.
 Extract = Callable[[pa.Array], Iterator[Features]]
 
+# Features that a task holds at a time; it goes over these rows ``epochs`` times before it reads on.
+HELD_FEATURES = 8_000_000
+
 
 @dataclass
 class HashedLogit:
-    """A trained model: ``weights`` by hashed index, the last one being the intercept."""
+    """A model trained on ``rows`` texts: ``weights`` by hashed index, the last one being the intercept."""
 
     weights: np.ndarray
     extract: Extract
     presence: bool
+    rows: int
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
         """Probability of label 1 for each text; the intercept alone for a text without features."""
@@ -70,15 +74,32 @@ class HashedLogit:
         return probability(text)
 
 
-def train(sample: DataFrame, extract: Extract, dimensions: int, *, presence: bool = False, shards: int = 4,
+def train(texts: DataFrame, extract: Extract, dimensions: int, *, presence: bool = False,
           epochs: int = 3, alpha: float = 0.3, beta: float = 1.0, l1: float = 0.5, l2: float = 1e-3) -> HashedLogit:
-    """Fit a model on ``sample(text, label)``, which must be bounded: each shard is held in memory.
+    """Fit a model on all of ``texts(text, label)``, each partition being a part learned by itself.
 
-    ``presence`` counts a feature once per text however often it occurs. An
-    empty sample gives a model that scores every text 0.5.
+    ``presence`` counts a feature once per text however often it occurs. No
+    texts give a model that scores every text 0.5.
     """
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
+        z, n = np.zeros(dimensions + 1), np.zeros(dimensions + 1)
+        threshold = np.full(dimensions + 1, l1)
+        threshold[-1] = 0
+        order = np.random.default_rng(0)
+
+        def weight(at):
+            return -np.sign(z[at]) * np.maximum(np.abs(z[at]) - threshold[at], 0) / ((beta + np.sqrt(n[at])) / alpha + l2)
+
+        def go_over(rows):
+            for _ in range(epochs):
+                for k in order.permutation(len(rows)):
+                    index, value, label = rows[k]
+                    w = weight(index)
+                    gradient = (1 / (1 + np.exp(-np.clip(w @ value, -50, 50))) - label) * value
+                    z[index] += gradient - (np.sqrt(n[index] + gradient**2) - np.sqrt(n[index])) / alpha * w
+                    n[index] += gradient**2
+
+        rows, held, seen = [], 0, 0
         for batch in batches:
             labels, done = batch.column("label").to_numpy(zero_copy_only=False), 0
             for f in map(in_text_order, extract(batch.column("text"))):
@@ -87,31 +108,20 @@ def train(sample: DataFrame, extract: Extract, dimensions: int, *, presence: boo
                     index, first, count = np.unique(f.index[a:b], return_index=True, return_counts=True)
                     value = np.ones(len(index)) if presence else f.value[a:b][first] * count
                     rows.append((np.append(index, dimensions), np.append(value, 1.0), labels[done + i]))
+                    held += len(index) + 1
                 done += f.texts
-        if not rows:
-            return
-        z, n = np.zeros(dimensions + 1), np.zeros(dimensions + 1)
-        threshold = np.full(dimensions + 1, l1)
-        threshold[-1] = 0
-
-        def weight(at):
-            return -np.sign(z[at]) * np.maximum(np.abs(z[at]) - threshold[at], 0) / ((beta + np.sqrt(n[at])) / alpha + l2)
-
-        order = np.random.default_rng(0)
-        for _ in range(epochs):
-            for k in order.permutation(len(rows)):
-                index, value, label = rows[k]
-                w = weight(index)
-                gradient = (1 / (1 + np.exp(-np.clip(w @ value, -50, 50))) - label) * value
-                z[index] += gradient - (np.sqrt(n[index] + gradient**2) - np.sqrt(n[index])) / alpha * w
-                n[index] += gradient**2
-        learned = weight(np.arange(dimensions + 1)).astype(np.float32)
-        yield pa.RecordBatch.from_pydict({"weights": [learned.tobytes()], "rows": [len(rows)]})
-
-    shard = F.pmod(F.xxhash64("text"), F.lit(shards))
-    learned = sample.repartition(shards, shard).mapInArrow(learn, "weights binary, rows long").collect()
-    weights = np.zeros(dimensions + 1, np.float32)
-    if learned:
-        weights = np.average([np.frombuffer(r["weights"], np.float32) for r in learned], axis=0,
-                             weights=[r["rows"] for r in learned]).astype(np.float32)
-    return HashedLogit(weights, extract, presence)
+                if held > HELD_FEATURES:
+                    go_over(rows)
+                    rows, held, seen = [], 0, seen + len(rows)
+        go_over(rows)
+        seen += len(rows)
+        learned = weight(np.arange(dimensions + 1))
+        # The index after the intercept's carries the number of rows.
+        at = np.flatnonzero(learned)
+        yield pa.RecordBatch.from_pydict({"index": np.append(at, dimensions + 1), "weight": np.append(learned[at] * seen, float(seen))})
+
+    learned = texts.mapInArrow(learn, "index long, weight double").groupBy("index").agg(F.sum("weight").alias("weight")).toArrow()
+    weights = np.zeros(dimensions + 2)
+    weights[learned["index"].to_numpy()] = learned["weight"].to_numpy()
+    rows = int(weights[-1])
+    return HashedLogit((weights[:-1] / max(1, rows)).astype(np.float32), extract, presence, rows)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from kerbside.llm.common import labelled_sample
+from kerbside.llm.common import labelled_texts
 from kerbside.llm.hashed_logit import Features, HashedLogit, train
 from kerbside.llm.words import SPACE, blocks, mixed, split_words
 
@@ -43,12 +43,11 @@ def word_ngrams(texts: pa.Array) -> Iterator[Features]:
         yield Features(text, index, 1 / np.sqrt(np.bincount(text, minlength=words.texts))[text], words.texts)
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000,
-                held_out: Column | None = None) -> HashedLogit:
-    """Learn ``labels.quality`` from at most about ``max_rows`` labelled documents.
+def fit_quality(documents: DataFrame, labels: DataFrame, held_out: Column | None = None) -> HashedLogit:
+    """Learn ``labels.quality`` from all labelled documents but those ``held_out``.
 
     ``model.score(column)`` then gives every text its probability of being
     good. Null and empty texts score the model's intercept; texts are read
     whole, whatever their length.
     """
-    return train(labelled_sample(documents, labels, "quality", max_rows, held_out), word_ngrams, DIMENSIONS)
+    return train(labelled_texts(documents, labels, "quality", held_out), word_ngrams, DIMENSIONS)

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.common import labelled_sample
+from kerbside.llm.common import labelled_texts
 from kerbside.llm.hashed_logit import Features, HashedLogit, train
 from kerbside.llm.words import Words, blocks, split_words
 
@@ -75,8 +75,11 @@ class CharacterModel:
         def trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(ALPHABET**3, np.int64)
             for batch in batches:
-                for text in pc.utf8_lower(pc.fill_null(batch.column("text"), "")):
-                    c = table[np.frombuffer(f"  {text.as_py()} ".encode("utf-32-le"), np.uint32)]
+                texts = pc.utf8_lower(pc.fill_null(batch.column("text"), ""))
+                for at in range(0, len(texts), 256):
+                    # Of the trigrams between two texts, none has a letter in its last two places.
+                    joined = "   ".join(texts.slice(at, 256).to_pylist())
+                    c = table[np.frombuffer(f"  {joined} ".encode("utf-32-le"), np.uint32)]
                     code = (c[:-2] * ALPHABET + c[1:-1]) * ALPHABET + c[2:]
                     total += np.bincount(code[(c[1:-1] > 0) | (c[2:] > 0)], minlength=ALPHABET**3)
             code = np.flatnonzero(total)
@@ -183,14 +186,13 @@ class RestoredWords:
         return Features(text, index, np.ones(len(text)), texts)
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 20_000,
-                 held_out: Column | None = None) -> HashedLogit:
-    """Learn ``labels.toxic`` from at most about ``max_rows`` labelled documents.
+def fit_toxicity(documents: DataFrame, labels: DataFrame, held_out: Column | None = None) -> HashedLogit:
+    """Learn ``labels.toxic`` from all labelled documents and letters from all texts, but those ``held_out``.
 
     ``model.score(column)`` then gives every text its probability of being
     toxic. Null and empty texts score the model's intercept; texts are read
     whole, whatever their length.
     """
-    sample = labelled_sample(documents, labels, "toxic", max_rows, held_out)
-    extract = RestoredWords(CharacterModel(CharacterModel.count(sample)))
-    return train(sample, extract, DIMENSIONS, presence=True, epochs=2, l1=2.0)
+    known = documents if held_out is None else documents.where(~held_out)
+    extract = RestoredWords(CharacterModel(CharacterModel.count(known)))
+    return train(labelled_texts(documents, labels, "toxic", held_out), extract, DIMENSIONS, presence=True, epochs=2, l1=2.0)

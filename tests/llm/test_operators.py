@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from kerbside.llm import hashed_logit
 from kerbside.llm.chat import escape, format_conversations, unescaped
 from kerbside.llm.common import key_remainder
 from kerbside.llm.decontamination import benchmark_overlaps, drop_contaminated
@@ -115,6 +116,16 @@ def test_quality_holds_out(spark):
     assert [r[0] for r in frame.select(untrained).distinct().collect()] == [0.5]
 
 
+@pytest.mark.parametrize("fit, label", [(fit_toxicity, "toxic"), (fit_quality, "quality")])
+def test_classifiers_learn_from_every_labelled_text(spark, monkeypatch, fit, label):
+    # So few features at a time that a task goes over its rows in several turns.
+    monkeypatch.setattr(hashed_logit, "HELD_FEATURES", 2000)
+    frame = spark.range(45_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "bitter winter").otherwise("river stone").alias("text"))
+    model = fit(frame, frame.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias(label)), held_out=F.col("doc_id") % 5 == 0)
+    assert model.rows == 36_000
+    assert frame.where((model.score(F.col("text")) >= 0.5) != (F.col("doc_id") % 3 == 0)).count() == 0
+
+
 def test_top_k_matches_all_scores(spark):
     rng = np.random.default_rng(3)
     rows = [(k, [float(x) for x in np.round(rng.normal(0, 0.3, 40), 1)]) for k in range(300)]
