@@ -27,3 +27,15 @@ def test_stages_keep_columns_and_decisions(spark):
     assert {r.doc_id for r in docs.collect()} == {*range(40), 102}
     packed = {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()}
     assert packed == {*range(40), 102}
+
+
+def test_filters_learn_from_every_labelled_text(spark, monkeypatch):
+    folder, models = tempfile.mkdtemp(prefix="run-", dir="/tmp"), []
+    for name in ("fit_toxicity", "fit_quality"):
+        fit = getattr(corpus_pipeline, name)
+        monkeypatch.setattr(corpus_pipeline, name, lambda *a, fit=fit: models.append(fit(*a)) or models[-1])
+    spark.range(30_000).selectExpr("id doc_id", "int(id % 3) quality", "int(id % 5 = 0) toxic").replace(2, 1, "quality").write.parquet(f"{folder}/labels.parquet")
+    docs = spark.range(30_000).selectExpr("id doc_id", "concat('river ', id % 100) text")
+    corpus_pipeline.remove_toxic(spark, docs, folder)
+    corpus_pipeline.remove_poor(spark, docs, folder)
+    assert [m.rows for m in models] == [30_000, 30_000]
