@@ -12,12 +12,14 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from kerbside.functions.text import password_hash
 from kerbside.plans import intake, ledgers
 from kerbside.sources import intake as sources_intake
 from kerbside.sources.intake import routed_requests
 from kerbside.sources.schemas import SCHEMAS
+from kerbside.sources.sinks import side_by_side, write_table
 from kerbside.sources.tables import SchemaMismatch, read_table
 from support import data_dir
 
@@ -85,3 +87,11 @@ def test_ledger_json_keeps_nulls_and_exact_values(spark):
     assert isinstance(sample["amount"], (int, float))
     text = open(glob.glob(os.path.join(out, "*.json"))[0]).readline()
     assert '"amount":' in text and "E" not in text.split('"amount":')[1].split(",")[0]
+
+
+def test_writes_side_by_side_keep_their_order_and_errors(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write = lambda n: lambda: write_table(spark.range(n), f"{folder}/{n}")
+    assert [t.count() for t in side_by_side(*map(write, range(1, 7)))] == [1, 2, 3, 4, 5, 6]
+    with pytest.raises(AnalysisException):
+        side_by_side(write(7), write(1))
