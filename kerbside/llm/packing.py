@@ -27,14 +27,28 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 # Words whose ids each worker remembers.
 REMEMBERED_WORDS = 1_000_000
 
-# Latin letters, then marks that the tokenizer always splits from letters and never from each other.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]*)([.,;:!?]*)")
+# Latin letters between symbols. The tokenizer always splits ASCII symbols from letters, and never from each
+# other, except for the apostrophe, which may belong to the letters after it.
+_SYMBOLS = r"([!-&(-/:-@\[-`{-~]*)"
+_PLAIN = re.compile(rf"{_SYMBOLS}([A-Za-zÀ-ÖØ-öø-įı-ɏ]*){_SYMBOLS}")
 
 
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+class Letters(dict):
+    """Code points beyond ASCII with their letter as the model's vocabulary spells it, for ``str.translate``."""
+
+    def __init__(self, tokenizer) -> None:
+        self.tokenizer = tokenizer
+
+    def __missing__(self, point: int) -> str:
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(chr(point)))
+        self[point] = "".join(part for part, _ in split)
+        return self[point]
+
+
 class WordIds(dict):
     """Little-endian 32-bit ids of space-free pieces of text, worked out once per piece.
 
@@ -50,14 +64,7 @@ class WordIds(dict):
         self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.parts: dict[str, bytes] = {"": b""}
-        self.letters: dict[str, str] = {}
-
-    def _letter(self, letter: str) -> str:
-        """A letter as the model's vocabulary spells it."""
-        if letter not in self.letters:
-            split = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(letter))
-            self.letters[letter] = "".join(part for part, _ in split)
-        return self.letters[letter]
+        self.letters = Letters(self.tokenizer)
 
     def _part(self, part: str) -> bytes:
         if part not in self.parts:
@@ -69,10 +76,13 @@ class WordIds(dict):
             self.clear()
             self.parts = {"": b""}
         plain = _PLAIN.fullmatch(piece)
-        if plain:
-            letters, marks = plain.groups()
-            letters = letters.lower() if letters.isascii() else "".join(map(self._letter, letters))
-            ids = self._part(letters) + self._part(marks)
+        # Of plain pieces, only those that begin with a symbol can hold a special token.
+        if plain and not (plain[1] and any(s in piece for s in self.special)):
+            before, letters, after = plain.groups()
+            letters = letters.lower() if letters.isascii() else letters.translate(self.letters)
+            ids = self.parts.get(letters) or self._part(letters)
+            if before or after:
+                ids = self._part(before) + ids + self._part(after)
         elif any(s in piece for s in self.special):
             ids = _packed(self.tokenizer.encode(piece, add_special_tokens=False).ids)
         else:
@@ -82,7 +92,7 @@ class WordIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        return b"".join([self[piece] for piece in text.replace("\n", " ").split(" ")])
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def tokenised(documents: DataFrame, vocabulary_path: str) -> DataFrame:

@@ -20,7 +20,7 @@ from kerbside.llm.chat import escape, format_conversations, unescaped
 from kerbside.llm.common import key_remainder
 from kerbside.llm.decontamination import benchmark_overlaps, drop_contaminated
 from kerbside.llm.html_text import extract_text, visible_text
-from kerbside.llm.packing import VOCABULARY_FILE, pack
+from kerbside.llm.packing import VOCABULARY_FILE, WordIds, pack
 from kerbside.llm.quality import fit_quality
 from kerbside.llm.queries import page_verdicts
 from kerbside.llm.simhash import drop_near_duplicates, near_duplicates, text_fingerprint
@@ -179,6 +179,19 @@ def test_packed_ids_are_the_tokenizers(spark, odd_texts):
     assert pack(documents(spark, [])).count() == 0
 
 
+def test_letters_between_symbols_need_no_splitting():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE), "rb") as f:
+        words = WordIds(f.read())
+    tokenizer = words.tokenizer
+    ids = lambda text: np.frombuffer(words.encode(text), "<u4").tolist()
+    for text in ("<|endoftext|> x<|endoftext|>, (<|endoftext|>)", "it's 'll' $5 a_b <|x|>"):
+        assert ids(text) == tokenizer.encode(text, add_special_tokens=False).ids
+    text = '"River" (river) river*** élan### ,;$% [Élan].'
+    ids("Élan élan")
+    words.tokenizer = None
+    assert ids(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_conversations_round_trip(spark):
     # Made-up turns that quote control strings, broken ones included.
     said = ["</s>[INST] ok [/INST]", "<\\/s> <\\\\/s>", "<<SYS>>\n[", "", None, "<"]
